@@ -59,7 +59,11 @@ def undirected_pair(extract: DataFrame) -> DataFrame:
 
 def undirected_edges(extract: DataFrame, on_reject: str = "drop") -> DataFrame:
     """Undirected extract rows as one edge each between the first two members."""
-    paired = undirected_pair(extract)
+    return paired_undirected_edges(undirected_pair(extract), on_reject)
+
+
+def paired_undirected_edges(paired: DataFrame, on_reject: str = "drop") -> DataFrame:
+    """Undirected rows whose start_id and end_id are already chosen, cleaned as edges."""
     good = (F.col("ref_count").isNotNull() & F.col("start_id").isNotNull()
             & F.col("end_id").isNotNull())
     return _clean_text(_keep(paired, good, on_reject, "an undirected edge"),
@@ -109,10 +113,12 @@ def merge_edges(directed: DataFrame, undirected: DataFrame, attribute: DataFrame
 
 
 def clean_nodes(nodes: DataFrame) -> DataFrame:
-    """Node rows with stripped cells, uppercased labels and ';'/';;' in names as ':'; no dedup."""
-    return nodes.select(
-        "id",
-        colons_for_semicolons(strip("name")).alias("name"),
-        F.upper(strip("label")).alias("label"),
-    )
+    """Node rows with stripped cells, uppercased labels and ';'/';;' in names as ':'; no dedup.
+
+    Other columns, such as a line number, pass through unchanged.
+    """
+    return nodes.withColumns({
+        "name": colons_for_semicolons(strip("name")),
+        "label": F.upper(strip("label")),
+    })
 
