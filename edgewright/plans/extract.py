@@ -247,3 +247,10 @@ FROM kg_control
 WHERE id = attributes AND inkey[1] IS NOT NULL AND outkey[1] IS NOT NULL
   AND (relationship IS NULL OR relationship = '')
 """
+
+# The directed extract as it reads back from text: an empty roll-up becomes NULL.
+EXTRACT_DIRECTED_SQL_READ_BACK = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" if c in ("type", "effect", "mechanism", *CONTEXT_COLUMNS, "nct_id",
+                                        "phase") else c
+    for c in ["msrc_id", "start_id", "type", "effect", "mechanism", "ref_count", "end_id", "id2",
+              *CONTEXT_COLUMNS, "nct_id", "phase"]) + f" FROM ({EXTRACT_DIRECTED_SQL})"

@@ -20,6 +20,7 @@ from edgewright.operators import clean as C
 from edgewright.operators import endpoints as E
 from edgewright.operators import extract as X
 from edgewright.operators import raw as R
+from edgewright.operators.repair import repair_nodes
 from edgewright.schemas import (
     EDGE_SCHEMA,
     NODE_HEADER,
@@ -259,3 +260,19 @@ def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str) ->
 def loadable_graph_bundle_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_loadable_graph(spark, source_dir, run_folder(spark, "loadable"))
 
+
+
+# ---------------------------------------------------------------- node file repair
+
+def repair_node_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Read a node file with quotes honoured, recover swallowed records, clean and write them.
+
+    Returns the repaired node rows, read back from their typed stage; the node data file and its
+    header file are written next to it.
+    """
+    quoted = D.read_quoted_nodes(spark, path)
+    S.save_stage(repair_nodes(quoted), f"{out_dir}/_stages/nodes")
+    nodes = S.load_stage(spark, f"{out_dir}/_stages/nodes", CLEAN_NODE_SCHEMA)
+    D.write_pipe_text(nodes, f"{out_dir}/nodes")
+    D.write_header(spark, NODE_HEADER, f"{out_dir}/nodes_header")
+    return nodes

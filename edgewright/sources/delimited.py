@@ -109,3 +109,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     return df.select(F.monotonically_increasing_id().alias("line_no"), "file", "line")
+
+
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def read_quoted_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """A node file read with '"' as the quote character, as a quote-aware tool would read it.
+
+    An unclosed quote makes a name swallow the lines after it. Records with the wrong number of
+    fields keep their raw text in ``_corrupt_record``, which the repair uses.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType())
+                           for c in ("id", "name", "label", CORRUPT_RECORD)])
+    options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    return spark.read.schema(schema).options(**options).csv(path)
