@@ -37,7 +37,8 @@ def _keep(df: DataFrame, good: Column, on_reject: str, what: str) -> DataFrame:
     raise ValueError(f"on_reject must be 'drop' or 'raise', not {on_reject!r}")
 
 
-def _clean_text(df: DataFrame, columns: list[str]) -> DataFrame:
+def clean_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Select ``columns``, cleaning the edge text columns among them (see ``clean_cell``)."""
     return df.select(*[
         clean_cell(c).alias(c) if c in _TEXT_EDGE_COLUMNS else F.col(c) for c in columns
     ])
@@ -46,7 +47,7 @@ def _clean_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def directed_edges(extract: DataFrame, on_reject: str = "drop") -> DataFrame:
     """Directed extract rows as edges: id2 dropped, text cleaned, count kept."""
     good = F.col("ref_count").isNotNull()
-    return _clean_text(_keep(extract, good, on_reject, "a directed edge"), EDGE_COLUMNS)
+    return clean_text(_keep(extract, good, on_reject, "a directed edge"), EDGE_COLUMNS)
 
 
 def undirected_pair(extract: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def paired_undirected_edges(paired: DataFrame, on_reject: str = "drop") -> DataF
     """Undirected rows whose start_id and end_id are already chosen, cleaned as edges."""
     good = (F.col("ref_count").isNotNull() & F.col("start_id").isNotNull()
             & F.col("end_id").isNotNull())
-    return _clean_text(_keep(paired, good, on_reject, "an undirected edge"),
+    return clean_text(_keep(paired, good, on_reject, "an undirected edge"),
                        UNDIRECTED_EDGE_COLUMNS)
 
 
@@ -95,14 +96,32 @@ def edge_rejects(extract_directed: DataFrame, extract_undirected: DataFrame) ->
     return directed.unionByName(undirected)
 
 
-def merge_edges(directed: DataFrame, undirected: DataFrame, attribute: DataFrame) -> DataFrame:
+def edge_rejects_of_joined(joined: DataFrame) -> DataFrame:
+    """Rejects of relations already joined to their evidence (one row per relation and shape)."""
+    directed = F.col("shape") == "directed"
+    short = F.try_element_at("inoutkey", F.lit(1)).isNull() | F.try_element_at(
+        "inoutkey", F.lit(2)).isNull()
+    reasons = F.filter(
+        F.array(
+            F.when(F.col("num_refs").isNull(), F.lit(NULL_REF_COUNT)),
+            F.when(~directed & short, F.lit(SHORT_INOUTKEY)),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    return joined.select(F.col("id").alias("msrc_id"), F.col("shape").alias("edge_set"),
+                         F.explode(reasons).alias("reason"))
+
+
+def merge_edges(*edge_sets: DataFrame) -> DataFrame:
     """One relationship set of 17 columns: union, missing markers, exact dedup, uppercase type.
 
-    Dedup runs before uppercasing, so rows that differed only in the case of their type both
-    stay. Duplicates share msrc_id; the dedup is one shuffle with a map-side partial step.
+    Takes the directed, undirected and attribute edge sets (or any split of them). Dedup runs
+    before uppercasing, so rows that differed only in the case of their type both stay. The
+    dedup is one shuffle with a map-side partial step.
     """
-    union = (directed.unionByName(undirected, allowMissingColumns=True)
-             .unionByName(attribute, allowMissingColumns=True))
+    union = edge_sets[0].select(*[c for c in EDGE_COLUMNS if c in edge_sets[0].columns])
+    for edges in edge_sets[1:]:
+        union = union.unionByName(edges, allowMissingColumns=True)
     marked = union.select(*[
         F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "ref_count"
         else mark_missing(c).alias(c) if c in _TEXT_EDGE_COLUMNS

@@ -1,36 +1,66 @@
-"""Compositions of the extract and clean steps into the graph's edge sets and nodes."""
+"""Compositions of the extract and clean steps into the graph's edge sets and nodes.
+
+The evidence is rolled up and joined to the relations once; directed and undirected edges are
+then chosen row by row from that one join. Splitting it into two filtered branches instead would
+let the optimizer prune each branch differently and run the roll-up, the most expensive step,
+twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from edgewright.functions import member
 from edgewright.operators import clean as C
 from edgewright.operators import extract as X
+from edgewright.schemas import CONTEXT_COLUMNS, EDGE_COLUMNS
+
+EDGE_SET = "edge_set"
 
 
-def edge_sets(control: DataFrame, reference: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cleaned directed, undirected and attribute edges from the source tables.
+def evidence_edges(control: DataFrame, reference: DataFrame) -> DataFrame:
+    """Cleaned directed and undirected edges in one set, with an ``edge_set`` column.
 
-    The evidence is rolled up and joined once; the directed and undirected sets are two filters of
-    that one join, so the physical plan reuses its shuffles instead of repeating them.
+    Directed edges run from the first member of inkey to that of outkey; undirected ones between
+    the first two stored members of inoutkey and carry no clinical-trial columns. Relations that
+    cannot become an edge (see :func:`rejects_of`) are left out.
     """
     joined = X.relations_with_evidence(control, reference)
-    return (
-        C.directed_edges(X.directed_rows(joined)),
-        C.undirected_edges(X.undirected_rows(joined)),
-        C.attribute_edges(X.extract_attribute(control)),
+    directed = F.col("shape") == X.DIRECTED
+    chosen = joined.select(
+        F.col("id").alias("msrc_id"),
+        F.when(directed, F.col("start_id")).otherwise(member("inoutkey", 1)).alias("start_id"),
+        F.col("controltype").alias("type"),
+        "effect", "mechanism",
+        F.col("num_refs").alias("ref_count"),
+        F.when(directed, F.col("end_id")).otherwise(member("inoutkey", 2)).alias("end_id"),
+        *CONTEXT_COLUMNS,
+        F.when(directed, F.col("nct_id")).alias("nct_id"),
+        F.when(directed, F.col("phase")).alias("phase"),
+        F.col("shape").alias(EDGE_SET),
     )
+    good = (F.col("ref_count").isNotNull() & F.col("start_id").isNotNull()
+            & F.col("end_id").isNotNull())
+    return C.clean_text(chosen.filter(good), [*EDGE_COLUMNS, EDGE_SET])
 
 
-def extracts(control: DataFrame, reference: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw directed and undirected extracts from one shared roll-up and join."""
-    joined = X.relations_with_evidence(control, reference)
-    return X.directed_rows(joined), X.undirected_rows(joined)
+def rejects_of(control: DataFrame, reference: DataFrame) -> DataFrame:
+    """Relations with evidence that cannot become a directed or undirected edge, with why."""
+    return C.edge_rejects_of_joined(X.relations_with_evidence(control, reference))
+
+
+def all_edge_sets(control: DataFrame, reference: DataFrame) -> DataFrame:
+    """Every cleaned edge of the three sets, before the merge, with its ``edge_set``."""
+    attribute = C.attribute_edges(X.extract_attribute(control)).withColumn(
+        EDGE_SET, F.lit("attribute"))
+    return evidence_edges(control, reference).unionByName(attribute, allowMissingColumns=True)
 
 
 def merged_edges(control: DataFrame, reference: DataFrame) -> DataFrame:
     """The 17-column relationship set of the graph."""
-    return C.merge_edges(*edge_sets(control, reference))
+    return C.merge_edges(evidence_edges(control, reference).drop(EDGE_SET),
+                         C.attribute_edges(X.extract_attribute(control)))
 
 
 def graph_nodes(node: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def attribute_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def edge_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relations of the directed and undirected extracts that cannot become an edge."""
-    return C.edge_rejects(*G.extracts(*_sources(spark, source_dir)))
+    return G.rejects_of(*_sources(spark, source_dir))
 
 
 def merged_edges(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -221,7 +221,7 @@ def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     nodes = stage("nodes", lambda: C.clean_nodes(nodes_extract), CLEAN_NODE_SCHEMA)
     edges = stage("relationships", lambda: C.merge_edges(directed, undirected, attribute),
                   EDGE_SCHEMA)
-    S.save_stage(C.edge_rejects(directed_extract, undirected_extract), f"{out_dir}/edge_rejects")
+    S.save_stage(C.edge_rejects_of_joined(joined), f"{out_dir}/edge_rejects")
     write_bundle(spark, edges, nodes, out_dir)
     return edges
 

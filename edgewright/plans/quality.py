@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from edgewright.functions import colons_for_semicolons, strip
 from edgewright.functions.text import TOKEN_NAMES
-from edgewright.operators import clean as C
 from edgewright.operators import extract as X
 from edgewright.operators import graph as G
 from edgewright.operators import profile as P
@@ -17,31 +16,31 @@ from edgewright.plans.edges import clean_nodes as clean_nodes_query
 from edgewright.plans.edges import merged_edges as merged_edges_query
 from edgewright.plans.sqltext import strip as sql_strip
 from edgewright.schemas import (
+    ATTRIBUTE_EDGE_COLUMNS,
     CONTROL_TABLE,
     EDGE_COLUMNS,
     EVIDENCE_COLUMNS,
     EXTRACT_LINES_TABLE,
     NODE_TABLE,
     REFERENCE_TABLE,
+    UNDIRECTED_EDGE_COLUMNS,
 )
 from edgewright.sources import tables
 
 
 def type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Edges per type in each cleaned edge set and in the merged set, most frequent first."""
+    """Edges per type in each cleaned edge set and in the merged set, most frequent first.
+
+    The three cleaned sets are counted in one aggregation grouped by set and type; the merged
+    set shares the roll-up and join with it.
+    """
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
-    directed, undirected, attribute = G.edge_sets(control, reference)
-    merged = C.merge_edges(directed, undirected, attribute)
-    parts = [(name, df) for name, df in (("directed", directed), ("undirected", undirected),
-                                         ("attribute", attribute), ("merged", merged))]
-    out = None
-    for name, df in parts:
-        counts = (df.filter(F.col("type").isNotNull()).groupBy("type")
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .select(F.lit(name).alias("edge_set"), "type", "n"))
-        out = counts if out is None else out.unionByName(counts)
-    return out.orderBy(F.desc("n"), "type", "edge_set")
+    per_set = (G.all_edge_sets(control, reference).filter(F.col("type").isNotNull())
+               .groupBy(G.EDGE_SET, "type").agg(F.count(F.lit(1)).alias("n")))
+    merged = (G.merged_edges(control, reference).groupBy("type")
+              .agg(F.count(F.lit(1)).alias("n")).select(F.lit("merged").alias(G.EDGE_SET), "*"))
+    return per_set.unionByName(merged).orderBy(F.desc("n"), "type", G.EDGE_SET)
 
 
 def organ_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,19 +55,32 @@ def zero_ref_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL cells per column of each cleaned edge set and of their padded union."""
+    """NULL cells per column of each cleaned edge set and of their padded union.
+
+    One aggregation grouped by edge set counts the NULLs of every column; the union's counts
+    are the sums over the sets, a column a set lacks counting as NULL on all its rows.
+    """
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
-    directed, undirected, attribute = G.edge_sets(control, reference)
-    union = (directed.unionByName(undirected, allowMissingColumns=True)
-             .unionByName(attribute, allowMissingColumns=True)
-             .select(*EDGE_COLUMNS))
-    out = None
-    for name, df in (("directed", directed), ("undirected", undirected),
-                     ("attribute", attribute), ("union", union)):
-        part = P.null_counts(df).select(F.lit(name).alias("edge_set"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_set = G.all_edge_sets(control, reference).groupBy(G.EDGE_SET).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in EDGE_COLUMNS])
+    long = per_set.unpivot([G.EDGE_SET, "n_rows"], EDGE_COLUMNS, "column_name", "n_null")
+    columns = F.create_map(*[x for name, cols in SET_COLUMNS.items()
+                             for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))])
+    own = long.filter(F.array_contains(columns[F.col(G.EDGE_SET)], F.col("column_name")))
+    union = long.groupBy("column_name").agg(F.sum("n_null").alias("n_null"),
+                                            F.sum("n_rows").alias("n_rows"))
+    return own.select(G.EDGE_SET, "column_name", "n_null", "n_rows").unionByName(
+        union.select(F.lit("union").alias(G.EDGE_SET), "column_name",
+                     F.col("n_null").cast("long"), F.col("n_rows").cast("long")))
+
+
+SET_COLUMNS = {
+    "directed": EDGE_COLUMNS,
+    "undirected": UNDIRECTED_EDGE_COLUMNS,
+    "attribute": ATTRIBUTE_EDGE_COLUMNS,
+}
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ _READ_OPTIONS = {
     "sep": PIPE, "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false",
     "encoding": "UTF-8", "mode": "FAILFAST", "enforceSchema": "true",
+    # Without an explicit separator the reader turns a CR inside a quoted value into LF.
+    "lineSep": "\n",
 }
 
 
