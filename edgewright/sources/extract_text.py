@@ -89,7 +89,10 @@ def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
                      F.regexp_extract_all(F.concat(F.lit("|"), t), F.lit(FIELD_PATTERN), 1))
     else:
         raw = F.split(t, r"\|", -1)
-    stage = stage.withColumn("_raw", raw)
+    # The fields are cut once per line. Emitting them from a generator keeps a later filter on
+    # the reject reason from being pushed below this step, which would inline the extraction
+    # into every reference to a field and repeat it dozens of times per line.
+    stage = stage.select("line_no", "file", F.explode(F.array(raw)).alias("_raw"))
     fields = F.col("_raw")
     wrong_shape = F.coalesce(F.size(fields) != len(layout.fields), F.lit(True))
     typed, bad = [], []
