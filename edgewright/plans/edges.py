@@ -208,3 +208,56 @@ FROM ({MERGED_EDGES_SQL}) GROUP BY start_id, end_id, type HAVING count(DISTINCT
 NORMALIZE_TEXT_SQL = "SELECT id, " + ", ".join(
     f"CASE WHEN {c} IS NULL OR {c} = '' OR {strip(c)} IN ('nan', 'None') THEN '_' "
     f"ELSE {strip(c)} END AS {c}" for c in EVIDENCE_COLUMNS) + " FROM kg_reference"
+
+
+def node_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per endpoint id of the merged set: out-, in- and total degree, and whether it is a node.
+
+    Both endpoints of every edge feed one aggregation, combined map-side, so a hub node that a
+    large share of edges points at costs one partial count per task.
+    """
+    merged = merged_edges(spark, source_dir)
+    ends = merged.select(F.col("start_id").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")) \
+        .unionByName(merged.select(F.col("end_id").alias("id"), F.lit(0).alias("o"),
+                                   F.lit(1).alias("i")))
+    degrees = ends.groupBy("id").agg(F.sum("o").cast("long").alias("out_degree"),
+                                     F.sum("i").cast("long").alias("in_degree"))
+    known = clean_nodes(spark, source_dir).select("id").distinct().withColumn(
+        "is_node", F.lit(True))
+    return degrees.join(known, "id", "left").select(
+        "id", "out_degree", "in_degree", (F.col("out_degree") + F.col("in_degree")).alias("degree"),
+        F.coalesce("is_node", F.lit(False)).alias("is_node"))
+
+
+def label_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merged edges per (start label, type, end label); a missing node has label NULL.
+
+    An id with several cleaned rows takes its smallest label, so every edge counts once.
+    """
+    merged = merged_edges(spark, source_dir)
+    labels = clean_nodes(spark, source_dir).groupBy("id").agg(F.min("label").alias("label"))
+    starts = labels.select(F.col("id").alias("start_id"), F.col("label").alias("start_label"))
+    ends = labels.select(F.col("id").alias("end_id"), F.col("label").alias("end_label"))
+    return (merged.select("start_id", "type", "end_id")
+            .join(starts, "start_id", "left").join(ends, "end_id", "left")
+            .groupBy("start_label", "type", "end_label").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), "start_label", "type", "end_label"))
+
+
+NODE_DEGREES_SQL = f"""
+WITH e AS (SELECT start_id, end_id FROM ({MERGED_EDGES_SQL})),
+d AS (SELECT id, sum(o) AS out_degree, sum(i) AS in_degree
+      FROM (SELECT start_id AS id, 1 AS o, 0 AS i FROM e UNION ALL
+            SELECT end_id, 0, 1 FROM e) GROUP BY id)
+SELECT id, CAST(out_degree AS BIGINT) AS out_degree, CAST(in_degree AS BIGINT) AS in_degree,
+       CAST(out_degree + in_degree AS BIGINT) AS degree,
+       id IN (SELECT id FROM ({CLEAN_NODES_SQL})) AS is_node
+FROM d
+"""
+
+LABEL_PAIR_COUNTS_SQL = f"""
+WITH l AS (SELECT id, min(label) AS label FROM ({CLEAN_NODES_SQL}) GROUP BY id)
+SELECT s.label AS start_label, m.type, t.label AS end_label, count(*) AS n
+FROM ({MERGED_EDGES_SQL}) m LEFT JOIN l s ON m.start_id = s.id LEFT JOIN l t ON m.end_id = t.id
+GROUP BY ALL
+"""
