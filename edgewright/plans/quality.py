@@ -11,7 +11,13 @@ from edgewright.functions.text import TOKEN_NAMES
 from edgewright.operators import extract as X
 from edgewright.operators import graph as G
 from edgewright.operators import profile as P
-from edgewright.plans.edges import CLEAN_NODES_SQL, MERGED_EDGES_SQL
+from edgewright.plans.edges import (
+    ATTRIBUTE_EDGES_SQL,
+    CLEAN_NODES_SQL,
+    DIRECTED_EDGES_SQL,
+    MERGED_EDGES_SQL,
+    UNDIRECTED_EDGES_SQL,
+)
 from edgewright.plans.edges import clean_nodes as clean_nodes_query
 from edgewright.plans.edges import merged_edges as merged_edges_query
 from edgewright.plans.sqltext import strip as sql_strip
@@ -273,3 +279,27 @@ SELECT * FROM (
   FROM kg_node WHERE id IS NOT NULL AND name IS NOT NULL AND nodetype IS NOT NULL)
 WHERE has_pipe OR has_break OR unclosed_quote
 """
+
+_SETS = [("directed", DIRECTED_EDGES_SQL, EDGE_COLUMNS),
+         ("undirected", UNDIRECTED_EDGES_SQL, UNDIRECTED_EDGE_COLUMNS),
+         ("attribute", ATTRIBUTE_EDGES_SQL, ATTRIBUTE_EDGE_COLUMNS)]
+
+TYPE_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT '{name}' AS edge_set, type, count(*) AS n FROM ({sql}) WHERE type IS NOT NULL "
+     f"GROUP BY type" for name, sql, _ in _SETS]
+    + [f"SELECT 'merged', type, count(*) FROM ({MERGED_EDGES_SQL}) GROUP BY type"])
+
+
+def _null_counts_sql(name: str, sql: str, columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS edge_set, '{c}' AS column_name, count_if({c} IS NULL) AS n_null, "
+        f"count(*) AS n_rows FROM ({sql})" for c in columns)
+
+
+_UNION_SQL = " UNION ALL ".join(
+    "SELECT " + ", ".join(c if c in cols else f"NULL AS {c}" for c in EDGE_COLUMNS)
+    + f" FROM ({sql})" for _, sql, cols in _SETS)
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    [_null_counts_sql(name, sql, cols) for name, sql, cols in _SETS]
+    + [_null_counts_sql("union", _UNION_SQL, EDGE_COLUMNS)])

@@ -27,8 +27,11 @@ def test_rollup_aggregates_before_the_shuffle(spark, sf_medium):
     assert plan.count("partial_collect_set") >= 12
 
 
-def test_directed_and_undirected_share_one_rollup(spark, sf_medium):
+def test_merged_edges_roll_evidence_up_once(spark, sf_medium):
     df = edges.merged_edges(spark, sf_medium)
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("partial_collect_set(effect") == 1
+    assert final.count("kg_reference.parquet") == 1
