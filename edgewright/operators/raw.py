@@ -35,13 +35,14 @@ def parsed_file(lines: DataFrame, file: str) -> DataFrame:
     return P.good_rows(annotated_file(lines, file), LAYOUTS[file])
 
 
+def annotated_files(lines: DataFrame) -> DataFrame:
+    """All raw lines in one pass, typed by their file's layout, with a reject ``reason``."""
+    return P.annotate_files(lines, LAYOUTS)
+
+
 def parse_rejects(lines: DataFrame) -> DataFrame:
     """Lines of any raw file that fail that file's declared layout, with the reason."""
-    parts = [P.rejected_lines(annotated_file(lines, f)) for f in RAW_FILES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return P.rejected_lines(annotated_files(lines))
 
 
 def inoutkey_pairs(undirected_rows: DataFrame) -> DataFrame:

@@ -95,31 +95,30 @@ def extract_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Validate every raw line, save typed rows and the quarantine per file, report counts.
 
-    Each file is parsed in one pass and saved once, split into ``outcome=rows`` (typed rows)
-    and ``outcome=rejects`` (the quarantine with its reason).
+    All lines are parsed in one pass and saved once, partitioned by ``file`` and by
+    ``outcome``: 'rows' holds the typed rows, 'rejects' the quarantine with its reason.
     """
-    for file in RAW_FILES:
-        annotated = R.annotated_file(lines, file).withColumn(
-            "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
-        S.save_stage(annotated, f"{out_dir}/typed/{file}", partition_by=["outcome"])
+    annotated = R.annotated_files(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
+    S.save_stage(annotated, f"{out_dir}/typed", partition_by=["file", "outcome"])
     return ingest_counts(spark, lines, out_dir)
 
 
+def _typed_stage(spark: SparkSession, out_dir: str) -> DataFrame:
+    return S.load_stage(spark, f"{out_dir}/typed")
+
+
 def typed_rows(spark: SparkSession, out_dir: str, file: str) -> DataFrame:
     """Saved typed rows of one raw file."""
-    stage = S.load_stage(spark, f"{out_dir}/typed/{file}")
-    return stage.filter(F.col("outcome") == "rows").select(
+    stage = _typed_stage(spark, out_dir)
+    return stage.filter((F.col("file") == file) & (F.col("outcome") == "rows")).select(
         "line_no", *R.LAYOUTS[file].names)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Saved rejected lines of all raw files, with the reason."""
-    parts = [S.load_stage(spark, f"{out_dir}/typed/{f}").filter(F.col("outcome") == "rejects")
-             .select("line_no", "file", "reason") for f in RAW_FILES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return _typed_stage(spark, out_dir).filter(F.col("outcome") == "rejects").select(
+        "line_no", "file", "reason")
 
 
 def ingest_counts(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -127,13 +126,9 @@ def ingest_counts(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFr
     per_file = lines.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(drop_trailing_cr("line") == "").alias("n_blank"))
-    outcomes = None
-    for f in RAW_FILES:
-        stage = S.load_stage(spark, f"{out_dir}/typed/{f}")
-        part = stage.groupBy("file").agg(
-            F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
-            F.count_if(F.col("outcome") == "rows").alias("n_rows"))
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    outcomes = _typed_stage(spark, out_dir).groupBy("file").agg(
+        F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
+        F.count_if(F.col("outcome") == "rows").alias("n_rows"))
     return per_file.join(outcomes, "file", "left").select(
         "file", "n_lines", "n_blank",
         F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"),

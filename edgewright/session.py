@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at run time: it turns a
 # sort-merge join into a broadcast join only when the measured shuffle output of a side is below
-# the threshold, and it splits skewed partitions, such as the edges of hub nodes.
+# the threshold, and it splits skewed partitions, such as the edges of hub nodes. Broadcasts
+# chosen from planning-time size estimates are off, so every broadcast rests on a measured size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",

@@ -74,41 +74,83 @@ def _typed(value: Column, kind: str, strip_numbers: bool) -> tuple[Column, Colum
     return value, F.lit(False)
 
 
-def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Every non-blank line with its typed fields and ``reason`` (NULL for a good line).
+def _cut(text: Column, quoted: bool) -> Column:
+    """Raw field texts of a line; NULL for a quoted-dialect line that is malformed."""
+    if quoted:
+        return F.when(text.rlike(LINE_PATTERN),
+                      F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD_PATTERN), 1))
+    return F.split(text, r"\|", -1)
 
-    A trailing CR is dropped first; lines that are then empty are left out. ``reason`` is
-    'field_count' for a wrong number of fields or an open quote, else 'bad_number' when a
-    required or non-empty integer field does not parse.
-    """
+
+def _non_blank(lines: DataFrame) -> DataFrame:
     text = drop_trailing_cr("line")
-    stage = lines.select("line_no", "file", text.alias("_text")).filter(F.col("_text") != "")
-    t = F.col("_text")
-    if layout.quoted:
-        raw = F.when(t.rlike(LINE_PATTERN),
-                     F.regexp_extract_all(F.concat(F.lit("|"), t), F.lit(FIELD_PATTERN), 1))
-    else:
-        raw = F.split(t, r"\|", -1)
+    return lines.select("line_no", "file", text.alias("_text")).filter(F.col("_text") != "")
+
+
+def _cut_once(stage: DataFrame, raw: Column) -> DataFrame:
     # The fields are cut once per line. Emitting them from a generator keeps a later filter on
     # the reject reason from being pushed below this step, which would inline the extraction
     # into every reference to a field and repeat it dozens of times per line.
-    stage = stage.select("line_no", "file", F.explode(F.array(raw)).alias("_raw"))
-    fields = F.col("_raw")
+    return stage.select("line_no", "file", F.explode(F.array(raw)).alias("_raw"))
+
+
+def _layout_columns(fields: Column, layout: Layout) -> tuple[dict[str, Column], Column]:
+    """Typed columns by name and the reject reason of lines cut into ``fields``."""
     wrong_shape = F.coalesce(F.size(fields) != len(layout.fields), F.lit(True))
-    typed, bad = [], []
+    typed, any_bad = {}, F.lit(False)
     for i, (name, kind) in enumerate(layout.fields, start=1):
         cell = F.try_element_at(fields, F.lit(i))
         value = unquote(cell) if layout.quoted else cell
         column, failed = _typed(value, kind, layout.strip_numbers)
-        bad.append(failed)
-        if kind != SKIP:
-            typed.append(column.alias(name))
-    any_bad = F.lit(False)
-    for failed in bad:
         any_bad = any_bad | failed
-    reason = (F.when(wrong_shape, F.lit(FIELD_COUNT))
-              .when(any_bad, F.lit(BAD_NUMBER)))
-    return stage.select("line_no", "file", *typed, reason.alias("reason"))
+        if kind != SKIP:
+            typed[name] = column
+    reason = F.when(wrong_shape, F.lit(FIELD_COUNT)).when(any_bad, F.lit(BAD_NUMBER))
+    return typed, reason
+
+
+def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every non-blank line with its typed fields and ``reason`` (NULL for a good line).
+
+    A trailing CR is dropped first; lines that are then empty are left out. ``reason`` is
+    'field_count' for a wrong number of fields or an open quote, else 'bad_number' when a
+    required or non-empty integer field does not parse.
+    """
+    stage = _cut_once(_non_blank(lines), _cut(F.col("_text"), layout.quoted))
+    typed, reason = _layout_columns(F.col("_raw"), layout)
+    return stage.select("line_no", "file", *[c.alias(n) for n, c in typed.items()],
+                        reason.alias("reason"))
+
+
+UNKNOWN_FILE = "unknown_file"
+
+
+def annotate_files(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """Lines of several files in one pass, each typed by the layout of its ``file``.
+
+    The result has every field name of every layout (NULL where a file's layout lacks it) and
+    ``reason``; lines of a file without a layout are rejected as 'unknown_file'. One scan of the
+    lines serves all files.
+    """
+    file = F.col("file")
+    stage = _non_blank(lines)
+    text = F.col("_text")
+    quoted = [f for f, layout in layouts.items() if layout.quoted]
+    unquoted = [f for f, layout in layouts.items() if not layout.quoted]
+    raw = (F.when(file.isin(*unquoted), _cut(text, False))
+           .when(file.isin(*quoted), _cut(text, True)))
+    stage = _cut_once(stage, raw)
+    columns: dict[str, Column] = {}
+    reason = F.when(~file.isin(*layouts), F.lit(UNKNOWN_FILE))
+    for name, layout in layouts.items():
+        typed, file_reason = _layout_columns(F.col("_raw"), layout)
+        for column, value in typed.items():
+            previous = columns.get(column)
+            columns[column] = (F.when(file == name, value) if previous is None
+                               else previous.when(file == name, value))
+        reason = reason.when(file == name, file_reason)
+    return stage.select("line_no", "file", *[c.alias(n) for n, c in columns.items()],
+                        reason.alias("reason"))
 
 
 def good_rows(annotated: DataFrame, layout: Layout) -> DataFrame:

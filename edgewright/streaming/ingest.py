@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgewright.functions import drop_trailing_cr
 from edgewright.operators import raw as R
-from edgewright.schemas import EXTRACT_LINES_SCHEMA, RAW_FILES
+from edgewright.schemas import EXTRACT_LINES_SCHEMA
 from edgewright.streaming import changelog
 
 
@@ -33,11 +33,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(drop_trailing_cr("line") == "").alias("n_blank"))
         changelog.write_batch(tally, batch_id, f"{output_dir}/tally")
-        for file in RAW_FILES:
-            annotated = R.annotated_file(batch, file).withColumn(
-                "outcome",
-                F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
-            changelog.write_batch(annotated, batch_id, f"{output_dir}/typed/{file}")
+        annotated = R.annotated_files(batch).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
+        changelog.write_batch(annotated, batch_id, f"{output_dir}/typed")
     finally:
         batch.unpersist()
 
@@ -53,32 +51,30 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     return writer.start()
 
 
+def _typed(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{output_dir}/typed")
+
+
 def streamed_rows(spark: SparkSession, output_dir: str, file: str) -> DataFrame:
     """Typed rows of one file ingested so far."""
-    typed = spark.read.parquet(f"{output_dir}/typed/{file}")
-    return typed.filter(F.col("outcome") == "rows").select("line_no", *R.LAYOUTS[file].names)
+    typed = _typed(spark, output_dir)
+    return typed.filter((F.col("file") == file) & (F.col("outcome") == "rows")).select(
+        "line_no", *R.LAYOUTS[file].names)
 
 
 def streamed_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
     """Quarantined lines of all files ingested so far."""
-    parts = [spark.read.parquet(f"{output_dir}/typed/{f}").filter(F.col("outcome") == "rejects")
-             .select("line_no", "file", "reason") for f in RAW_FILES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return _typed(spark, output_dir).filter(F.col("outcome") == "rejects").select(
+        "line_no", "file", "reason")
 
 
 def streamed_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file: n_lines, n_blank, n_rejected and n_rows over everything ingested."""
     tally = spark.read.parquet(f"{output_dir}/tally").groupBy("file").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_blank").alias("n_blank"))
-    outcomes = None
-    for f in RAW_FILES:
-        part = spark.read.parquet(f"{output_dir}/typed/{f}").groupBy("file").agg(
-            F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
-            F.count_if(F.col("outcome") == "rows").alias("n_rows"))
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    outcomes = _typed(spark, output_dir).groupBy("file").agg(
+        F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
+        F.count_if(F.col("outcome") == "rows").alias("n_rows"))
     return tally.join(outcomes, "file", "left").select(
         "file", F.col("n_lines").cast("long"), F.col("n_blank").cast("long"),
         F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"),
