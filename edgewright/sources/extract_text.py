@@ -59,26 +59,12 @@ def unquote(raw: Column) -> Column:
             .when(raw != "", raw))
 
 
-def _typed(value: Column, kind: str, strip_numbers: bool) -> tuple[Column, Column]:
-    """The typed value and a flag that is true when a number field fails its rule."""
-    text = strip(value) if strip_numbers else value
-    if kind == LONG:
-        typed = parse_long(text)
-        return typed, typed.isNull()
-    if kind == OPTIONAL_LONG:
-        typed = parse_long(text)
-        return typed, value.isNotNull() & typed.isNull()
-    if kind == OPTIONAL_INT:
-        typed = parse_int(text)
-        return typed, value.isNotNull() & typed.isNull()
-    return value, F.lit(False)
-
-
 def _cut(text: Column, quoted: bool) -> Column:
-    """Raw field texts of a line; NULL for a quoted-dialect line that is malformed."""
+    """Field values of a line (quotes undone, unquoted empty as NULL); NULL for a malformed
+    quoted-dialect line."""
     if quoted:
-        return F.when(text.rlike(LINE_PATTERN),
-                      F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD_PATTERN), 1))
+        raw = F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD_PATTERN), 1)
+        return F.when(text.rlike(LINE_PATTERN), F.transform(raw, unquote))
     return F.split(text, r"\|", -1)
 
 
@@ -87,26 +73,43 @@ def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", "file", text.alias("_text")).filter(F.col("_text") != "")
 
 
-def _cut_once(stage: DataFrame, raw: Column) -> DataFrame:
+def _cut_once(stage: DataFrame, values: Column) -> DataFrame:
     # The fields are cut once per line. Emitting them from a generator keeps a later filter on
     # the reject reason from being pushed below this step, which would inline the extraction
     # into every reference to a field and repeat it dozens of times per line.
-    return stage.select("line_no", "file", F.explode(F.array(raw)).alias("_raw"))
+    return stage.select("line_no", "file", F.explode(F.array(values)).alias("_values"))
+
+
+def _value(i: int) -> Column:
+    return F.try_element_at(F.col("_values"), F.lit(i))
 
 
-def _layout_columns(fields: Column, layout: Layout) -> tuple[dict[str, Column], Column]:
-    """Typed columns by name and the reject reason of lines cut into ``fields``."""
-    wrong_shape = F.coalesce(F.size(fields) != len(layout.fields), F.lit(True))
-    typed, any_bad = {}, F.lit(False)
+def _typed_fields(layout: Layout) -> dict[str, Column]:
+    """Typed value of every returned field, from the cut values."""
+    out = {}
     for i, (name, kind) in enumerate(layout.fields, start=1):
-        cell = F.try_element_at(fields, F.lit(i))
-        value = unquote(cell) if layout.quoted else cell
-        column, failed = _typed(value, kind, layout.strip_numbers)
-        any_bad = any_bad | failed
-        if kind != SKIP:
-            typed[name] = column
-    reason = F.when(wrong_shape, F.lit(FIELD_COUNT)).when(any_bad, F.lit(BAD_NUMBER))
-    return typed, reason
+        if kind == SKIP:
+            continue
+        value = _value(i)
+        text = strip(value) if layout.strip_numbers else value
+        out[name] = (parse_long(text) if kind in (LONG, OPTIONAL_LONG)
+                     else parse_int(text) if kind == OPTIONAL_INT else value)
+    return out
+
+
+def _reason(layout: Layout) -> Column:
+    """Reject reason of a line from its cut values and the typed columns of its layout."""
+    bad = F.lit(False)
+    for i, (name, kind) in enumerate(layout.fields, start=1):
+        value = _value(i)
+        if kind == LONG:
+            bad = bad | F.col(name).isNull()
+        elif kind in (OPTIONAL_LONG, OPTIONAL_INT):
+            bad = bad | (value.isNotNull() & F.col(name).isNull())
+        elif kind == SKIP:
+            continue
+    wrong_shape = F.coalesce(F.size("_values") != len(layout.fields), F.lit(True))
+    return F.when(wrong_shape, F.lit(FIELD_COUNT)).when(bad, F.lit(BAD_NUMBER))
 
 
 def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -117,9 +120,9 @@ def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
     required or non-empty integer field does not parse.
     """
     stage = _cut_once(_non_blank(lines), _cut(F.col("_text"), layout.quoted))
-    typed, reason = _layout_columns(F.col("_raw"), layout)
-    return stage.select("line_no", "file", *[c.alias(n) for n, c in typed.items()],
-                        reason.alias("reason"))
+    typed = _typed_fields(layout)
+    stage = stage.select("line_no", "file", "_values", *[c.alias(n) for n, c in typed.items()])
+    return stage.select("line_no", "file", *typed, _reason(layout).alias("reason"))
 
 
 UNKNOWN_FILE = "unknown_file"
@@ -133,24 +136,23 @@ def annotate_files(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     lines serves all files.
     """
     file = F.col("file")
-    stage = _non_blank(lines)
     text = F.col("_text")
     quoted = [f for f, layout in layouts.items() if layout.quoted]
     unquoted = [f for f, layout in layouts.items() if not layout.quoted]
-    raw = (F.when(file.isin(*unquoted), _cut(text, False))
-           .when(file.isin(*quoted), _cut(text, True)))
-    stage = _cut_once(stage, raw)
+    values = (F.when(file.isin(*unquoted), _cut(text, False))
+              .when(file.isin(*quoted), _cut(text, True)))
+    stage = _cut_once(_non_blank(lines), values)
     columns: dict[str, Column] = {}
-    reason = F.when(~file.isin(*layouts), F.lit(UNKNOWN_FILE))
     for name, layout in layouts.items():
-        typed, file_reason = _layout_columns(F.col("_raw"), layout)
-        for column, value in typed.items():
+        for column, value in _typed_fields(layout).items():
             previous = columns.get(column)
             columns[column] = (F.when(file == name, value) if previous is None
                                else previous.when(file == name, value))
-        reason = reason.when(file == name, file_reason)
-    return stage.select("line_no", "file", *[c.alias(n) for n, c in columns.items()],
-                        reason.alias("reason"))
+    stage = stage.select("line_no", "file", "_values", *[c.alias(n) for n, c in columns.items()])
+    reason = F.when(~file.isin(*layouts), F.lit(UNKNOWN_FILE))
+    for name, layout in layouts.items():
+        reason = reason.when(file == name, _reason(layout))
+    return stage.select("line_no", "file", *columns, reason.alias("reason"))
 
 
 def good_rows(annotated: DataFrame, layout: Layout) -> DataFrame:
