@@ -3,8 +3,9 @@ bundle, and build the bundle straight from the source tables with resumable stag
 
 Every job takes its input and output locations as arguments and returns a DataFrame over what it
 wrote. Results are read back from typed Parquet stages, which cuts the lineage: a lost executor
-costs a re-read of a stage, not a recomputation from the sources. Output folders are replaced
-as a whole on a rerun (Spark's overwrite mode).
+costs a re-read of a stage, not a recomputation from the sources. Nothing is ever deleted: each
+run writes a new run folder and publishes it when complete, and the newest published run is the
+current output (:func:`latest_output`), so a rerun replaces earlier output for every reader.
 
 The ``*_query`` functions run a job on the tables of one source folder, writing below the
 session's checkpoint folder, for use as registered queries.
@@ -40,12 +41,20 @@ from edgewright.sources import tables
 CLEAN_NODE_SCHEMA = RAW_NODE_SCHEMA
 
 
-def write_bundle(spark: SparkSession, edges: DataFrame, nodes: DataFrame, out_dir: str) -> None:
+def write_bundle(spark: SparkSession, edges: DataFrame, nodes: DataFrame, run_dir: str) -> None:
     """Write import data files and their separate header files; data files have no header."""
-    D.write_pipe_text(edges, f"{out_dir}/relationships")
-    D.write_header(spark, RELATIONSHIP_HEADER, f"{out_dir}/relationships_header")
-    D.write_pipe_text(nodes, f"{out_dir}/nodes")
-    D.write_header(spark, NODE_HEADER, f"{out_dir}/nodes_header")
+    D.write_pipe_text(edges, f"{run_dir}/relationships")
+    D.write_header(spark, RELATIONSHIP_HEADER, f"{run_dir}/relationships_header")
+    D.write_pipe_text(nodes, f"{run_dir}/nodes")
+    D.write_header(spark, NODE_HEADER, f"{run_dir}/nodes_header")
+
+
+def latest_output(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest published run of a job writing below ``out_dir``."""
+    run = S.latest_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no published run below {out_dir}")
+    return run
 
 
 # ---------------------------------------------------------------- extract job
@@ -61,12 +70,15 @@ EXTRACT_FILES = {
 def extract_all(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Write the four raw extracts as pipe-delimited text; return rows read back per dataset.
 
-    The evidence roll-up and join run once, saved as a stage split by relation shape; the
-    directed and undirected extracts are written from that stage.
+    The files go to a new run folder below ``out_dir``, published when all four are written, so
+    the newest published run replaces earlier extracts for every reader. The evidence roll-up and
+    join run once, saved as a stage split by relation shape; the directed and undirected extracts
+    are written from that stage.
     """
+    run = S.new_run(out_dir)
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
-    stage = f"{out_dir}/_stages/relations_with_evidence"
+    stage = f"{run}/_stages/relations_with_evidence"
     S.save_stage(X.relations_with_evidence(control, reference), stage, partition_by=["shape"])
     joined = S.load_stage(spark, stage)
     datasets = {
@@ -78,11 +90,12 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame
     counts = None
     for name, df in datasets.items():
         folder, schema = EXTRACT_FILES[name]
-        D.write_pipe_text(df, f"{out_dir}/{folder}")
-        back = D.read_pipe_text(spark, f"{out_dir}/{folder}", schema)
+        D.write_pipe_text(df, f"{run}/{folder}")
+        back = D.read_pipe_text(spark, f"{run}/{folder}", schema)
         count = back.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows")
         counts = count if counts is None else counts.unionByName(count)
+    S.publish(spark, run)
     return counts
 
 
@@ -92,41 +105,47 @@ def extract_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest job
 
+def _ingest(spark: SparkSession, lines: DataFrame, run: str) -> None:
+    annotated = R.annotated_files(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
+    S.save_stage(annotated, f"{run}/typed", partition_by=["file", "outcome"])
+
+
 def ingest_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Validate every raw line, save typed rows and the quarantine per file, report counts.
 
-    All lines are parsed in one pass and saved once, partitioned by ``file`` and by
-    ``outcome``: 'rows' holds the typed rows, 'rejects' the quarantine with its reason.
+    All lines are parsed in one pass and saved once in a new run folder, partitioned by ``file``
+    and by ``outcome``: 'rows' holds the typed rows, 'rejects' the quarantine with its reason.
     """
-    annotated = R.annotated_files(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
-    S.save_stage(annotated, f"{out_dir}/typed", partition_by=["file", "outcome"])
-    return ingest_counts(spark, lines, out_dir)
+    run = S.new_run(out_dir)
+    _ingest(spark, lines, run)
+    S.publish(spark, run)
+    return ingest_counts(spark, lines, run)
 
 
-def _typed_stage(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.load_stage(spark, f"{out_dir}/typed")
+def _typed_stage(spark: SparkSession, run: str) -> DataFrame:
+    return S.load_stage(spark, f"{run}/typed")
 
 
-def typed_rows(spark: SparkSession, out_dir: str, file: str) -> DataFrame:
-    """Saved typed rows of one raw file."""
-    stage = _typed_stage(spark, out_dir)
+def typed_rows(spark: SparkSession, run: str, file: str) -> DataFrame:
+    """Saved typed rows of one raw file in an ingest run folder."""
+    stage = _typed_stage(spark, run)
     return stage.filter((F.col("file") == file) & (F.col("outcome") == "rows")).select(
         "line_no", *R.LAYOUTS[file].names)
 
 
-def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Saved rejected lines of all raw files, with the reason."""
-    return _typed_stage(spark, out_dir).filter(F.col("outcome") == "rejects").select(
+def quarantine(spark: SparkSession, run: str) -> DataFrame:
+    """Saved rejected lines of all raw files in an ingest run folder, with the reason."""
+    return _typed_stage(spark, run).filter(F.col("outcome") == "rejects").select(
         "line_no", "file", "reason")
 
 
-def ingest_counts(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     """Per file: lines, blank lines, rejected lines and typed rows."""
     per_file = lines.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(drop_trailing_cr("line") == "").alias("n_blank"))
-    outcomes = _typed_stage(spark, out_dir).groupBy("file").agg(
+    outcomes = _typed_stage(spark, run).groupBy("file").agg(
         F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
         F.count_if(F.col("outcome") == "rows").alias("n_rows"))
     return per_file.join(outcomes, "file", "left").select(
@@ -147,17 +166,19 @@ def preprocess(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
 
     Lines are ingested with their declared layouts (bad lines quarantined), edge rows that
     cannot become an edge join the quarantine, and the relationship and node files are written
-    with their header files.
+    with their header files, all in a new run folder published at the end.
     """
-    ingest_raw_lines(spark, lines, out_dir)
-    rows = {f: typed_rows(spark, out_dir, f) for f in RAW_FILES}
+    run = S.new_run(out_dir)
+    _ingest(spark, lines, run)
+    rows = {f: typed_rows(spark, run, f) for f in RAW_FILES}
     unusable = R.unusable_edge_rows(rows)
-    S.save_stage(quarantine(spark, out_dir).unionByName(unusable), f"{out_dir}/quarantine")
-    S.save_stage(R.raw_merged_edges(rows), f"{out_dir}/_stages/relationships")
-    S.save_stage(R.raw_nodes(rows).select("id", "name", "label"), f"{out_dir}/_stages/nodes")
-    edges = S.load_stage(spark, f"{out_dir}/_stages/relationships", EDGE_SCHEMA)
-    nodes = S.load_stage(spark, f"{out_dir}/_stages/nodes", CLEAN_NODE_SCHEMA)
-    write_bundle(spark, edges, nodes, out_dir)
+    S.save_stage(quarantine(spark, run).unionByName(unusable), f"{run}/quarantine")
+    S.save_stage(R.raw_merged_edges(rows), f"{run}/_stages/relationships")
+    S.save_stage(R.raw_nodes(rows).select("id", "name", "label"), f"{run}/_stages/nodes")
+    edges = S.load_stage(spark, f"{run}/_stages/relationships", EDGE_SCHEMA)
+    nodes = S.load_stage(spark, f"{run}/_stages/nodes", CLEAN_NODE_SCHEMA)
+    write_bundle(spark, edges, nodes, run)
+    S.publish(spark, run)
     return edges
 
 
@@ -178,15 +199,9 @@ class BuildStopped(Exception):
     """Raised by :func:`build_graph` after the stage named by ``until``."""
 
 
-def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = False,
-                until: str | None = None) -> DataFrame:
-    """Build the import bundle from the source tables through typed stages.
-
-    With ``resume`` every complete stage (one with Spark's commit marker) is read back instead
-    of recomputed; an incomplete one is rewritten. Without it every stage is rebuilt and the
-    output replaced. ``until`` stops after the named stage, raising :class:`BuildStopped`.
-    Rejected relations are written to ``edge_rejects``. Returns the relationship rows.
-    """
+def _build_stages(spark: SparkSession, source_dir: str, out_dir: str, resume: bool,
+                  until: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(relationships, nodes, rejects) of the build, each read back from its stage."""
     if until is not None and until not in BUILD_STAGES:
         raise ValueError(f"unknown stage {until!r}")
     control = tables.control(spark, source_dir)
@@ -216,8 +231,25 @@ def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     nodes = stage("nodes", lambda: C.clean_nodes(nodes_extract), CLEAN_NODE_SCHEMA)
     edges = stage("relationships", lambda: C.merge_edges(directed, undirected, attribute),
                   EDGE_SCHEMA)
-    S.save_stage(C.edge_rejects_of_joined(joined), f"{out_dir}/edge_rejects")
-    write_bundle(spark, edges, nodes, out_dir)
+    return edges, nodes, C.edge_rejects_of_joined(joined)
+
+
+def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = False,
+                until: str | None = None) -> DataFrame:
+    """Build the import bundle from the source tables through typed stages.
+
+    Stages live in ``out_dir/_stages``. With ``resume`` every complete stage (an attempt with
+    Spark's commit marker) is read back instead of recomputed, and an interrupted attempt is
+    ignored and redone; without it every stage gets a new attempt. ``until`` stops after the
+    named stage, raising :class:`BuildStopped`. The bundle and the rejected relations
+    (``edge_rejects``) go to a new run folder, published when complete, which replaces earlier
+    runs for readers of :func:`latest_output`. Returns the relationship rows.
+    """
+    edges, nodes, rejects = _build_stages(spark, source_dir, out_dir, resume, until)
+    run = S.new_run(out_dir)
+    S.save_stage(rejects, f"{run}/edge_rejects")
+    write_bundle(spark, edges, nodes, run)
+    S.publish(spark, run)
     return edges
 
 
@@ -235,20 +267,26 @@ def graph_import_resume_query(spark: SparkSession, source_dir: str) -> DataFrame
     return build_graph(spark, source_dir, out_dir, resume=True)
 
 
-def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Import bundle of the edges whose endpoints exist; dangling edges written as rejects."""
-    edges = build_graph(spark, source_dir, out_dir)
-    nodes = S.load_stage(spark, f"{out_dir}/_stages/nodes", CLEAN_NODE_SCHEMA)
-    annotated = E.annotate_endpoints(edges, nodes)
-    S.save_stage(annotated, f"{out_dir}/_stages/checked_relationships")
+def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str,
+                         resume: bool = False) -> DataFrame:
+    """Import bundle of the edges whose endpoints exist; dangling edges written as rejects.
+
+    Loadable and dangling edges come from one annotated stage, so together they are exactly the
+    merged relationship set.
+    """
+    edges, nodes, rejects = _build_stages(spark, source_dir, out_dir, resume, None)
+    S.save_stage(E.annotate_endpoints(edges, nodes), f"{out_dir}/_stages/checked_relationships")
     checked = S.load_stage(spark, f"{out_dir}/_stages/checked_relationships")
     ok = F.col("start_known") & F.col("end_known")
     loadable = checked.filter(ok).select(*EDGE_SCHEMA.names)
     missing = (F.when(~F.col("start_known") & ~F.col("end_known"), F.lit("both"))
                .when(~F.col("start_known"), F.lit("start")).otherwise(F.lit("end")))
     dangling = checked.filter(~ok).select(*EDGE_SCHEMA.names, missing.alias("missing"))
-    D.write_pipe_text(loadable, f"{out_dir}/relationships")
-    D.write_pipe_text(dangling, f"{out_dir}/dangling_relationships")
+    run = S.new_run(out_dir)
+    S.save_stage(rejects, f"{run}/edge_rejects")
+    write_bundle(spark, loadable, nodes, run)
+    D.write_pipe_text(dangling, f"{run}/dangling_relationships")
+    S.publish(spark, run)
     return loadable
 
 
@@ -256,18 +294,19 @@ def loadable_graph_bundle_query(spark: SparkSession, source_dir: str) -> DataFra
     return build_loadable_graph(spark, source_dir, run_folder(spark, "loadable"))
 
 
-
 # ---------------------------------------------------------------- node file repair
 
 def repair_node_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Read a node file with quotes honoured, recover swallowed records, clean and write them.
 
     Returns the repaired node rows, read back from their typed stage; the node data file and its
-    header file are written next to it.
+    header file are written to a new run folder below ``out_dir``.
     """
+    run = S.new_run(out_dir)
     quoted = D.read_quoted_nodes(spark, path)
-    S.save_stage(repair_nodes(quoted), f"{out_dir}/_stages/nodes")
-    nodes = S.load_stage(spark, f"{out_dir}/_stages/nodes", CLEAN_NODE_SCHEMA)
-    D.write_pipe_text(nodes, f"{out_dir}/nodes")
-    D.write_header(spark, NODE_HEADER, f"{out_dir}/nodes_header")
+    S.save_stage(repair_nodes(quoted), f"{run}/_stages/nodes")
+    nodes = S.load_stage(spark, f"{run}/_stages/nodes", CLEAN_NODE_SCHEMA)
+    D.write_pipe_text(nodes, f"{run}/nodes")
+    D.write_header(spark, NODE_HEADER, f"{run}/nodes_header")
+    S.publish(spark, run)
     return nodes

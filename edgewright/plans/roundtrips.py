@@ -67,3 +67,11 @@ def import_file_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_import_relationships(spark: SparkSession, path: str) -> DataFrame:
     return D.read_import_text(spark, path, EDGE_SCHEMA)
+
+
+# Reference SQL: the node rows an unquoted export can carry intact.
+UNQUOTED_EXTRACT_ROUNDTRIP_SQL = """
+SELECT id, name, nodetype AS label FROM kg_node
+WHERE id IS NOT NULL AND name IS NOT NULL AND nodetype IS NOT NULL
+  AND NOT contains(name, '|') AND NOT contains(name, chr(13)) AND NOT contains(name, chr(10))
+"""

@@ -6,7 +6,8 @@ quoted with '"' only when it holds '|', '"', CR or LF, inner quotes doubled, no
 extracts NULL is an empty field. Import files hold no NULLs (missing values are marked '_'), so
 an empty field there reads back as ''.
 
-Writers produce a folder of part files, one per task, and Spark commits the folder as a whole.
+Writers produce a new folder of part files, one per task, and Spark commits the folder as a
+whole; they never replace an existing folder.
 Readers of the quoted dialect use Spark's multi-line CSV reader, which splits work by file: read
 large stages from Parquet, and keep text for interchange.
 """
@@ -46,9 +47,9 @@ def _text_arrays(df: DataFrame) -> DataFrame:
     ])
 
 
-def write_pipe_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows in the quoted dialect; arrays become '[a, b]'. A rerun replaces the folder."""
-    _text_arrays(df).write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+def write_pipe_text(df: DataFrame, path: str) -> None:
+    """Write rows in the quoted dialect into a new folder; arrays become '[a, b]'."""
+    _text_arrays(df).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_pipe_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -88,7 +89,7 @@ def read_import_text(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_header(spark: SparkSession, names: Sequence[str], path: str) -> None:
     """Write the importer's header file: the column names joined by '|', one line."""
     line = spark.range(1).select(F.lit(PIPE.join(names)).alias("value"))
-    line.write.mode("overwrite").text(path)
+    line.write.mode("errorifexists").text(path)
 
 
 def write_unquoted(df: DataFrame, path: str, null_text: str = "None") -> None:
@@ -97,7 +98,7 @@ def write_unquoted(df: DataFrame, path: str, null_text: str = "None") -> None:
     A value holding '|' or a line break cannot be read back intact from this dialect.
     """
     cells = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]
-    df.select(F.concat_ws(PIPE, *cells).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws(PIPE, *cells).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

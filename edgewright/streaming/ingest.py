@@ -2,8 +2,8 @@
 
 Lines parse independently, so each micro-batch is validated on its own: typed rows and the
 quarantine are appended per file, and a per-file tally of lines and blank lines is kept. Every
-output of batch N goes to its own ``batch_id=N`` folder, so a batch replayed after a restart
-replaces its earlier attempt and no line is counted twice.
+output of batch N goes to a new attempt folder of batch N, and readers use one attempt per
+batch, so a batch replayed after a restart counts no line twice.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 
 
 def _typed(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/typed")
+    return changelog.read_changes(spark, f"{output_dir}/typed")
 
 
 def streamed_rows(spark: SparkSession, output_dir: str, file: str) -> DataFrame:
@@ -70,7 +70,7 @@ def streamed_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def streamed_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file: n_lines, n_blank, n_rejected and n_rows over everything ingested."""
-    tally = spark.read.parquet(f"{output_dir}/tally").groupBy("file").agg(
+    tally = changelog.read_changes(spark, f"{output_dir}/tally").groupBy("file").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_blank").alias("n_blank"))
     outcomes = _typed(spark, output_dir).groupBy("file").agg(
         F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),

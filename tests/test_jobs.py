@@ -18,8 +18,8 @@ from edgewright.sources import tables
 
 
 def test_build_writes_bundle_equal_to_merged_edges(spark, sf_small, tmp_path):
-    out = str(tmp_path)
-    result = jobs.build_graph(spark, sf_small, out)
+    result = jobs.build_graph(spark, sf_small, str(tmp_path))
+    out = jobs.latest_output(spark, str(tmp_path))
     expected = Counter(spark_rows(edges.merged_edges(spark, sf_small)))
     assert Counter(spark_rows(result)) == expected
     assert Counter(spark_rows(D.read_import_text(spark, f"{out}/relationships", EDGE_SCHEMA))) == expected
@@ -31,26 +31,37 @@ def test_build_writes_bundle_equal_to_merged_edges(spark, sf_small, tmp_path):
     assert rejects == Counter(spark_rows(edges.edge_rejects(spark, sf_small)))
 
 
+def test_rerun_publishes_a_new_run_and_keeps_the_old_one(spark, sf_small, tmp_path):
+    jobs.build_graph(spark, sf_small, str(tmp_path))
+    first = jobs.latest_output(spark, str(tmp_path))
+    jobs.build_graph(spark, sf_small, str(tmp_path))
+    second = jobs.latest_output(spark, str(tmp_path))
+    assert second > first
+    assert os.path.exists(os.path.join(first, "relationships"))
+    assert Counter(part_lines(f"{first}/relationships")) == Counter(part_lines(f"{second}/relationships"))
+
+
 @pytest.mark.parametrize("stop", ["relations_with_evidence", "undirected_edges", "nodes"])
 def test_resume_after_stop_equals_uninterrupted_run(spark, sf_small, tmp_path, stop):
     out = str(tmp_path)
     with pytest.raises(jobs.BuildStopped):
         jobs.build_graph(spark, sf_small, out, until=stop)
-    done = os.path.join(out, "_stages", stop, "_SUCCESS")
-    assert os.path.exists(done)
+    assert S.stage_complete(spark, os.path.join(out, "_stages", stop))
+    assert S.latest_run(spark, out) is None
     # The stage after the stop point is left half-written: files but no commit marker.
-    partial = os.path.join(out, "_stages", "relationships")
-    os.makedirs(partial, exist_ok=True)
+    partial = os.path.join(out, "_stages", "relationships", S.new_version())
+    os.makedirs(partial)
     with open(os.path.join(partial, "part-00000-stale.parquet"), "w") as handle:
         handle.write("not parquet")
     result = jobs.build_graph(spark, sf_small, out, resume=True)
+    assert S.latest_run(spark, out) is not None
     assert Counter(spark_rows(result)) == Counter(spark_rows(edges.merged_edges(spark, sf_small)))
 
 
 def test_preprocess_job_writes_bundle_and_quarantine(spark, sf_small, tmp_path):
-    out = str(tmp_path)
     lines = tables.extract_lines(spark, sf_small)
-    result = jobs.preprocess(spark, lines, out)
+    result = jobs.preprocess(spark, lines, str(tmp_path))
+    out = jobs.latest_output(spark, str(tmp_path))
     assert Counter(spark_rows(result)) == Counter(spark_rows(raw.bundle_edges(spark, sf_small)))
     q = S.load_stage(spark, f"{out}/quarantine")
     rejects = Counter(spark_rows(raw.parse_rejects(spark, sf_small)))

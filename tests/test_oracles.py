@@ -7,9 +7,9 @@ import os
 import pytest
 from oracle import assert_same_rows, duck
 
-from edgewright.plans import edges, extract, jobs, quality, raw
+from edgewright.plans import edges, extract, jobs, quality, raw, roundtrips
 
-MODULES = (extract, edges, quality, raw)
+MODULES = (extract, edges, quality, raw, roundtrips)
 CASES = [(m, name[: -len("_SQL")].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")
          and hasattr(m, name[: -len("_SQL")].lower())]

@@ -74,6 +74,7 @@ def test_stage_roundtrip_keeps_types(spark, tmp_path):
     extract = _directed(spark)
     S.save_stage(extract, str(tmp_path / "s"))
     back = S.load_stage(spark, str(tmp_path / "s"), RAW_DIRECTED_SCHEMA)
+    assert not S.stage_complete(spark, str(tmp_path / "missing"))
     assert back.schema == extract.schema or back.dtypes == extract.dtypes
     assert Counter(spark_rows(back)) == Counter(spark_rows(extract))
     assert S.stage_complete(spark, str(tmp_path / "s"))
@@ -81,6 +82,7 @@ def test_stage_roundtrip_keeps_types(spark, tmp_path):
 
 def test_extract_all_counts_match_the_extracts(spark, sf_small, tmp_path):
     counts = {r.dataset: r.n_rows for r in jobs.extract_all(spark, sf_small, str(tmp_path)).collect()}
+    run = jobs.latest_output(spark, str(tmp_path))
     from edgewright.plans import extract
     assert counts == {
         "directed": extract.extract_directed(spark, sf_small).count(),
@@ -90,4 +92,4 @@ def test_extract_all_counts_match_the_extracts(spark, sf_small, tmp_path):
     }
     for folder in ("directional_rels_raw", "nodes_raw"):
         assert not any(line.startswith("msrc_id") or line.startswith("id|")
-                       for line in part_lines(str(tmp_path / folder)))
+                       for line in part_lines(f"{run}/{folder}"))
