@@ -88,7 +88,7 @@ def read_import_text(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def write_header(spark: SparkSession, names: Sequence[str], path: str) -> None:
     """Write the importer's header file: the column names joined by '|', one line."""
-    line = spark.range(1).select(F.lit(PIPE.join(names)).alias("value"))
+    line = spark.range(1, numPartitions=1).select(F.lit(PIPE.join(names)).alias("value"))
     line.write.mode("errorifexists").text(path)
 
 

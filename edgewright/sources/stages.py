@@ -110,7 +110,7 @@ def new_run(out_dir: str) -> str:
 
 def publish(spark: SparkSession, run_dir: str) -> None:
     """Mark a run's files as complete by committing an empty marker write into the run folder."""
-    spark.range(0).write.mode("errorifexists").parquet(f"{run_dir}/_published")
+    spark.range(0, numPartitions=1).write.mode("errorifexists").parquet(f"{run_dir}/_published")
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:

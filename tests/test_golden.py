@@ -38,6 +38,7 @@ def test_bundle_files_match_golden(spark, tmp_path):
     assert Counter(part_lines(str(tmp_path / "nodes"))) == Counter(GOLDEN_NODES)
     assert part_lines(str(tmp_path / "relationships_header")) == [RELATIONSHIP_HEADER_LINE]
     assert part_lines(str(tmp_path / "nodes_header")) == [NODE_HEADER_LINE]
+    assert len(list((tmp_path / "nodes_header").glob("part-*"))) == 1
 
 
 def test_endpoint_check_rejects_only_the_edge_to_a_missing_node(spark):
