@@ -35,10 +35,11 @@ def clean_cell(c: Column | str) -> Column:
     return F.when(c != "", strip(c))
 
 
-def mark_missing(c: Column | str, marker: str = MISSING_MARKER) -> Column:
-    """NULL, or a cell equal to 'nan' or 'None', becomes the marker; other cells stay."""
+def mark_missing(c: Column | str, marker: str = MISSING_MARKER,
+                 missing_texts: tuple[str, ...] = MISSING_TEXTS) -> Column:
+    """NULL, or a cell equal to one of ``missing_texts`` ('nan', 'None'), becomes the marker."""
     c = _col(c)
-    return F.when(c.isNull() | c.isin(*MISSING_TEXTS), F.lit(marker)).otherwise(c)
+    return F.when(c.isNull() | c.isin(*missing_texts), F.lit(marker)).otherwise(c)
 
 
 def normalize_cell(c: Column | str, marker: str = MISSING_MARKER) -> Column:

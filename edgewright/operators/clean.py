@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.functions import (
+    MISSING_MARKER,
     clean_cell,
     colons_for_semicolons,
     hyphens_to_underscores,
@@ -19,6 +20,7 @@ from edgewright.functions import (
     member,
     strip,
 )
+from edgewright.functions.text import MISSING_TEXTS
 from edgewright.schemas import ATTRIBUTE_EDGE_COLUMNS, EDGE_COLUMNS, UNDIRECTED_EDGE_COLUMNS
 
 NULL_REF_COUNT = "null_ref_count"
@@ -112,19 +114,22 @@ def edge_rejects_of_joined(joined: DataFrame) -> DataFrame:
                          F.explode(reasons).alias("reason"))
 
 
-def merge_edges(*edge_sets: DataFrame) -> DataFrame:
+def merge_edges(*edge_sets: DataFrame, marker: str = MISSING_MARKER,
+                missing_texts: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """One relationship set of 17 columns: union, missing markers, exact dedup, uppercase type.
 
-    Takes the directed, undirected and attribute edge sets (or any split of them). Dedup runs
-    before uppercasing, so rows that differed only in the case of their type both stay. The
-    dedup is one shuffle with a map-side partial step.
+    Takes the directed, undirected and attribute edge sets (or any split of them). Text cells
+    that are NULL or equal one of ``missing_texts`` become ``marker``; pass more texts (such as
+    'NA' or 'N/A') to treat them as missing too. Dedup runs before uppercasing, so rows that
+    differed only in the case of their type both stay. The dedup is one shuffle with a map-side
+    partial step.
     """
     union = edge_sets[0].select(*[c for c in EDGE_COLUMNS if c in edge_sets[0].columns])
     for edges in edge_sets[1:]:
         union = union.unionByName(edges, allowMissingColumns=True)
     marked = union.select(*[
         F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "ref_count"
-        else mark_missing(c).alias(c) if c in _TEXT_EDGE_COLUMNS
+        else mark_missing(c, marker, missing_texts).alias(c) if c in _TEXT_EDGE_COLUMNS
         else F.col(c)
         for c in EDGE_COLUMNS
     ])

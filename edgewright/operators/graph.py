@@ -57,10 +57,10 @@ def all_edge_sets(control: DataFrame, reference: DataFrame) -> DataFrame:
     return evidence_edges(control, reference).unionByName(attribute, allowMissingColumns=True)
 
 
-def merged_edges(control: DataFrame, reference: DataFrame) -> DataFrame:
-    """The 17-column relationship set of the graph."""
+def merged_edges(control: DataFrame, reference: DataFrame, **marking) -> DataFrame:
+    """The 17-column relationship set of the graph; ``marking`` goes to ``merge_edges``."""
     return C.merge_edges(evidence_edges(control, reference).drop(EDGE_SET),
-                         C.attribute_edges(X.extract_attribute(control)))
+                         C.attribute_edges(X.extract_attribute(control)), **marking)
 
 
 def graph_nodes(node: DataFrame) -> DataFrame:

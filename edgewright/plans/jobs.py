@@ -22,6 +22,7 @@ from edgewright.operators import endpoints as E
 from edgewright.operators import extract as X
 from edgewright.operators import raw as R
 from edgewright.operators.repair import repair_nodes
+from edgewright.plans import extract as P
 from edgewright.schemas import (
     EDGE_SCHEMA,
     NODE_HEADER,
@@ -310,3 +311,18 @@ def repair_node_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     D.write_header(spark, NODE_HEADER, f"{run}/nodes_header")
     S.publish(spark, run)
     return nodes
+
+
+def _extract_counts_sql() -> str:
+    parts = {
+        "directed": P.EXTRACT_DIRECTED_SQL,
+        "undirected": P.EXTRACT_UNDIRECTED_SQL,
+        "attribute": P.EXTRACT_ATTRIBUTE_SQL,
+        "nodes": P.EXTRACT_NODES_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS dataset, count(*) AS n_rows FROM ({sql})" for name, sql in parts.items())
+
+
+# Reference SQL: rows per raw extract, which reading the written files back must reproduce.
+EXTRACT_ALL_SQL = _extract_counts_sql()

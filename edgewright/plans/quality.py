@@ -303,3 +303,18 @@ _UNION_SQL = " UNION ALL ".join(
 NULL_PROFILE_SQL = " UNION ALL ".join(
     [_null_counts_sql(name, sql, cols) for name, sql, cols in _SETS]
     + [_null_counts_sql("union", _UNION_SQL, EDGE_COLUMNS)])
+
+
+def _table_profile_sql() -> str:
+
+    parts = []
+    for table, schema in tables.SCHEMAS.items():
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                f"'{field.dataType.simpleString().upper()}' AS data_type, count(*) AS n_rows, "
+                f"count({field.name}) AS n_non_null FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = _table_profile_sql()

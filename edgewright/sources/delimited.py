@@ -47,9 +47,14 @@ def _text_arrays(df: DataFrame) -> DataFrame:
     ])
 
 
-def write_pipe_text(df: DataFrame, path: str) -> None:
-    """Write rows in the quoted dialect into a new folder; arrays become '[a, b]'."""
-    _text_arrays(df).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+def write_pipe_text(df: DataFrame, path: str, header: bool = False) -> None:
+    """Write rows in the quoted dialect into a new folder; arrays become '[a, b]'.
+
+    With ``header`` every part file starts with the column names, for tools that want them in
+    the data; a bulk importer given a separate header file wants them left out.
+    """
+    options = {**_WRITE_OPTIONS, "header": str(header).lower()}
+    _text_arrays(df).write.mode("errorifexists").options(**options).csv(path)
 
 
 def read_pipe_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -19,7 +19,7 @@ from edgewright.schemas import (
     REFERENCE_TABLE,
 )
 
-_SCHEMAS = {
+SCHEMAS = {
     CONTROL_TABLE: CONTROL_SCHEMA,
     REFERENCE_TABLE: REFERENCE_SCHEMA,
     NODE_TABLE: NODE_SCHEMA,
@@ -34,8 +34,8 @@ def table_path(source_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one source table; known tables get their declared schema."""
     reader = spark.read
-    if table in _SCHEMAS:
-        reader = reader.schema(_SCHEMAS[table])
+    if table in SCHEMAS:
+        reader = reader.schema(SCHEMAS[table])
     return reader.parquet(table_path(source_dir, table))
 
 

@@ -133,3 +133,12 @@ def test_empty_inputs_give_empty_results_with_schema(spark):
     reference = reference_df(spark, [])
     merged = G.merged_edges(control, reference)
     assert merged.columns == EDGE_COLUMNS and merged.count() == 0
+
+
+def test_extra_missing_texts_can_be_marked(spark):
+    edge = _edge(spark, effect="NA", organ="N/A", tissue="None")
+    empty_u = spark.createDataFrame([], edge.drop("nct_id", "phase").schema)
+    default = C.merge_edges(edge, empty_u).collect()[0]
+    assert (default.effect, default.organ, default.tissue) == ("NA", "N/A", "_")
+    extra = C.merge_edges(edge, empty_u, missing_texts=("nan", "None", "NA", "N/A")).collect()[0]
+    assert (extra.effect, extra.organ, extra.tissue) == ("_", "_", "_")

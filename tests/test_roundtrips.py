@@ -93,3 +93,15 @@ def test_extract_all_counts_match_the_extracts(spark, sf_small, tmp_path):
     for folder in ("directional_rels_raw", "nodes_raw"):
         assert not any(line.startswith("msrc_id") or line.startswith("id|")
                        for line in part_lines(f"{run}/{folder}"))
+
+
+def test_header_inside_data_files_is_an_option(spark, tmp_path):
+    from graphs import RELATIONSHIP_HEADER_LINE
+    from edgewright.schemas import RELATIONSHIP_HEADER
+    control = control_df(spark, [(1, [10], [20], None, "A", None, 2, 1)])
+    reference = reference_df(spark, [{"id": 1}])
+    merged = G.merged_edges(control, reference).toDF(*RELATIONSHIP_HEADER)
+    D.write_pipe_text(merged.coalesce(1), str(tmp_path / "with"), header=True)
+    assert part_lines(str(tmp_path / "with"))[0] == RELATIONSHIP_HEADER_LINE
+    D.write_pipe_text(merged.coalesce(1), str(tmp_path / "without"))
+    assert part_lines(str(tmp_path / "without"))[0].startswith("1|10|A|")
