@@ -35,3 +35,35 @@ def test_merged_edges_roll_evidence_up_once(spark, sf_medium):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("partial_collect_set(effect") == 1
     assert final.count("kg_reference.parquet") == 1
+
+
+def test_hub_endpoint_partition_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from edgewright.operators import endpoints as E
+
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        # Made-up edges: node 7 is the start of a third of them.
+        edges = spark.range(30000).select(
+            F.col("id").alias("msrc_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000 + 100)
+            .alias("start_id"),
+            (F.col("id") % 500).alias("end_id"))
+        nodes = spark.range(2000).select("id", F.lit("x").alias("name"), F.lit("L").alias("label"))
+        df = E.dangling_edges(edges, nodes)
+        assert df.count() == 0
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
