@@ -26,8 +26,9 @@ def first_member(c: Column | str) -> Column:
 
 
 def member_count(c: Column | str) -> Column:
-    """Array length, 0 for NULL."""
-    return F.coalesce(F.size(_col(c)), F.lit(0))
+    """Array length, 0 for NULL (``size`` alone gives -1 or NULL there, depending on settings)."""
+    c = _col(c)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
 def distinct_rollup(c: Column | str, separator: str = ROLLUP_SEPARATOR) -> Column:
