@@ -34,19 +34,20 @@ def _jvm_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as a Hadoop path."""
     hadoop_path = _jvm_path(spark, path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def complete_versions(spark: SparkSession, path: str, prefix: str = ATTEMPT_PREFIX) -> list[str]:
     """Full paths of the complete versions below ``path``, oldest first."""
-    fs, folder = _filesystem(spark, path)
+    fs, folder = filesystem(spark, path)
     if not fs.exists(folder):
         return []
     found = []
@@ -115,7 +116,7 @@ def publish(spark: SparkSession, run_dir: str) -> None:
 
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
     """The newest published run folder below ``out_dir``, or None."""
-    fs, folder = _filesystem(spark, out_dir)
+    fs, folder = filesystem(spark, out_dir)
     if not fs.exists(folder):
         return None
     runs = []

@@ -56,7 +56,12 @@ def start_rollup_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 
 def rollup_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current roll-up per relation id, from the changelog."""
-    return changelog.latest(changelog.read_changes(spark, output_dir), ["id"])
+    return changelog.current_state(spark, output_dir, ["id"])
+
+
+def compact_rollup_state(spark: SparkSession, output_dir: str) -> str:
+    """Fold the roll-up changelog into a snapshot so later reads start from it."""
+    return changelog.compact(spark, output_dir, ["id"])
 
 
 def start_directed_edge_stream(spark: SparkSession, control: DataFrame, landing_dir: str,
@@ -84,4 +89,9 @@ def start_directed_edge_stream(spark: SparkSession, control: DataFrame, landing_
 
 def directed_edge_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current directed edges, from the changelog."""
-    return changelog.latest(changelog.read_changes(spark, output_dir), ["msrc_id"])
+    return changelog.current_state(spark, output_dir, ["msrc_id"])
+
+
+def compact_directed_edge_state(spark: SparkSession, output_dir: str) -> str:
+    """Fold the edge changelog into a snapshot so later reads start from it."""
+    return changelog.compact(spark, output_dir, ["msrc_id"])

@@ -36,12 +36,15 @@ def test_rollup_stream_equals_batch_after_restart(spark, tmp_path):
     second = evidence.filter("NOT (id = 1 AND organ = 'lung')")
     _land(first.repartition(2), landing)
     _run(rollups.start_rollup_stream(spark, landing, out, ckpt))
+    rollups.compact_rollup_state(spark, out)
     _land(second.repartition(2), landing)
     _land(evidence.filter("id = 3"), landing)
     _run(rollups.start_rollup_stream(spark, landing, out, ckpt))
     _run(rollups.start_rollup_stream(spark, landing, out, ckpt))
     expected = X.evidence_rollup(evidence.unionByName(evidence.filter("id = 3")), count_rows=True)
     assert Counter(spark_rows(rollups.rollup_state(spark, out))) == Counter(spark_rows(expected))
+    rollups.compact_rollup_state(spark, out)
+    assert Counter(spark_rows(rollups.rollup_state(spark, out))) == Counter(spark_rows(expected))
 
 
 def test_directed_edge_stream_equals_batch(spark, tmp_path):
