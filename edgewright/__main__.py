@@ -1,14 +1,15 @@
 """Command line: run a job with its input and output locations.
 
-    spark-submit -m edgewright build      --source DIR --out DIR [--resume] [--loadable]
-    spark-submit -m edgewright extract    --source DIR --out DIR
-    spark-submit -m edgewright preprocess --lines PATH --out DIR
-    spark-submit -m edgewright ingest     --lines PATH --out DIR
-    spark-submit -m edgewright repair     --nodes PATH --out DIR
+    python -m edgewright build      --source DIR --out DIR [--resume] [--loadable]
+    python -m edgewright extract    --source DIR --out DIR
+    python -m edgewright preprocess --lines PATH --out DIR
+    python -m edgewright ingest     --lines PATH --out DIR
+    python -m edgewright repair     --nodes PATH --out DIR
 
 ``--source`` is a folder of the source tables as Parquet (kg_control, kg_reference, kg_node);
 ``--lines`` a Parquet table of raw extract lines (line_no, file, line); ``--nodes`` a node file
-to repair. Each job prints the folder of the run it published.
+to repair. Each job prints the folder of the run it published. On a cluster, submit this file
+with ``spark-submit`` and the package on the Python path.
 """
 
 from __future__ import annotations
