@@ -1,4 +1,7 @@
-"""Small hand-written source tables for tests, with the declared schemas."""
+"""Small hand-written source tables for tests, with the declared schemas.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

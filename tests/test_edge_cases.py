@@ -1,4 +1,4 @@
-"""Edge cases of the cleaning and merge rules."""
+"""Edge cases of the cleaning and merge rules, on rows made up for the tests."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ LOW, HIGH = -(2**63), 2**63 - 1
 
 @pytest.mark.parametrize("parts", [1, 2, 7, 64])
 def test_predicates_partition_the_ids(spark, parts):
+    # Made-up ids at the edges of the 64-bit range, plus NULLs.
     ids = [LOW, -7235442027224814239, -1, 0, 1, 3, 2**53 + 1, HIGH, None, None]
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
     predicates = range_predicates("id", -7235442027224814239, 2**53 + 1, parts)

@@ -43,6 +43,7 @@ def reference_split(line: str):
 
 LAYOUT = P.Layout([("a", P.TEXT), ("b", P.TEXT), ("c", P.TEXT)])
 
+# Generated, made-up lines over the characters that matter to the dialect.
 alphabet = st.sampled_from(['"', "|", "a", "b", " ", "\r", "é"])
 lines = st.lists(alphabet, max_size=12).map("".join)
 

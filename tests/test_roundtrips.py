@@ -15,6 +15,7 @@ from edgewright.schemas import EDGE_SCHEMA, RAW_DIRECTED_SCHEMA, RAW_NODE_SCHEMA
 from edgewright.sources import delimited as D
 from edgewright.sources import stages as S
 
+# Made-up cell values holding the characters the text dialects must carry.
 TRICKY = ["a|b", 'say "hi"', '"open', "line\nbreak", "cr\rhere", " padded ", "bone, marrow",
           "α-β", "", None]
 
