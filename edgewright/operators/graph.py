@@ -58,9 +58,15 @@ def all_edge_sets(control: DataFrame, reference: DataFrame) -> DataFrame:
 
 
 def merged_edges(control: DataFrame, reference: DataFrame, **marking) -> DataFrame:
-    """The 17-column relationship set of the graph; ``marking`` goes to ``merge_edges``."""
-    return C.merge_edges(evidence_edges(control, reference).drop(EDGE_SET),
-                         C.attribute_edges(X.extract_attribute(control)), **marking)
+    """The 17-column relationship set of the graph; ``marking`` goes to ``merge_edges``.
+
+    Rows equal in all 17 columns share their relation id, so hashing by relation id is enough
+    for the exact dedup. The evidence edges leave the roll-up join hashed by relation id already;
+    hashing the much smaller attribute set the same way lets the dedup run where the rows are,
+    without shuffling every edge with its roll-up text once more.
+    """
+    attribute = C.attribute_edges(X.extract_attribute(control)).repartition("msrc_id")
+    return C.merge_edges(evidence_edges(control, reference).drop(EDGE_SET), attribute, **marking)
 
 
 def graph_nodes(node: DataFrame) -> DataFrame:

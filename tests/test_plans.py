@@ -35,6 +35,10 @@ def test_merged_edges_roll_evidence_up_once(spark, sf_medium):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("partial_collect_set(effect") == 1
     assert final.count("kg_reference.parquet") == 1
+    # The dedup reuses the relation-id hashing of the roll-up join: no shuffle on all columns.
+    assert "Exchange hashpartitioning(msrc_id" in final or "REPARTITION_BY_COL" in final
+    assert not [line for line in final.splitlines()
+                if "Exchange hashpartitioning" in line and line.count("#") > 3]
 
 
 def test_hub_endpoint_partition_is_split(spark):
