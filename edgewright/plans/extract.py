@@ -143,6 +143,18 @@ def untyped_attribute_relations(spark: SparkSession, source_dir: str) -> DataFra
         F.col("type_state").isNotNull())
 
 
+def evidence_year_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per relation with evidence: first and last publication year and the rows with a year.
+
+    One aggregation, combined map-side; evidence of ids absent from the relation table is left
+    out by a join with the (one row per id) result.
+    """
+    spans = tables.reference(spark, source_dir).groupBy("id").agg(
+        F.min("pubyear").alias("first_year"), F.max("pubyear").alias("last_year"),
+        F.count("pubyear").alias("n_dated"), F.count(F.lit(1)).alias("n_rows"))
+    return tables.control(spark, source_dir).select("id").join(spans, "id")
+
+
 EXTRACT_DIRECTED_SQL = f"""
 SELECT c.id AS msrc_id, c.inkey[1] AS start_id, c.controltype AS type,
        string_agg(DISTINCT r.effect, ', ' ORDER BY r.effect) AS effect,
@@ -254,3 +266,9 @@ EXTRACT_DIRECTED_SQL_READ_BACK = "SELECT " + ", ".join(
                                         "phase") else c
     for c in ["msrc_id", "start_id", "type", "effect", "mechanism", "ref_count", "end_id", "id2",
               *CONTEXT_COLUMNS, "nct_id", "phase"]) + f" FROM ({EXTRACT_DIRECTED_SQL})"
+
+EVIDENCE_YEAR_SPAN_SQL = """
+SELECT r.id, min(r.pubyear) AS first_year, max(r.pubyear) AS last_year,
+       count(r.pubyear) AS n_dated, count(*) AS n_rows
+FROM kg_reference r WHERE r.id IN (SELECT id FROM kg_control) GROUP BY r.id
+"""
