@@ -93,3 +93,13 @@ def test_member_list_text(spark):
            for r in P.member_pair(df).collect()}
     assert got == {1: (1, 2, 3, True), 2: (5, None, 2, False), 3: (None, None, 0, False),
                    4: (7, None, 1, False)}
+
+
+def test_lines_of_an_unknown_file_are_rejected(spark):
+    from edgewright.operators import raw as R
+
+    # Made-up lines: one of a known file, one of a file without a layout.
+    df = spark.createDataFrame([(1, "nodes_raw", "5|a|P"), (2, "other_file", "x|y")],
+                               "line_no long, file string, line string")
+    got = {r.line_no: r.reason for r in R.annotated_files(df).collect()}
+    assert got == {1: None, 2: "unknown_file"}

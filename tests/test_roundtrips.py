@@ -106,3 +106,10 @@ def test_header_inside_data_files_is_an_option(spark, tmp_path):
     assert part_lines(str(tmp_path / "with"))[0] == RELATIONSHIP_HEADER_LINE
     D.write_pipe_text(merged.coalesce(1), str(tmp_path / "without"))
     assert part_lines(str(tmp_path / "without"))[0].startswith("1|10|A|")
+
+
+def test_empty_extract_reads_back_empty_with_its_schema(spark, tmp_path):
+    empty = spark.createDataFrame([], RAW_DIRECTED_SCHEMA)
+    D.write_pipe_text(empty, str(tmp_path / "empty"))
+    back = D.read_pipe_text(spark, str(tmp_path / "empty"), RAW_DIRECTED_SCHEMA)
+    assert back.count() == 0 and back.schema == RAW_DIRECTED_SCHEMA
