@@ -1 +1,2 @@
-"""operators"""
+"""DataFrame-to-DataFrame steps: extract, clean, merge, endpoint checks, raw-file parsing, repair
+and profiles."""
