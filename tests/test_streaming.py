@@ -81,3 +81,18 @@ def test_ingest_stream_counts_each_line_once(spark, tmp_path):
     assert counts == {"attribute_rels_raw": (3, 1, 1, 1), "nodes_raw": (2, 0, 1, 1)}
     rejects = sorted((r.line_no, r.reason) for r in ingest.streamed_rejects(spark, out).collect())
     assert rejects == [(3, "bad_number"), (5, "field_count")]
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    # Made-up lines; the same batch is written twice, as after a crash before its commit.
+    lines = spark.createDataFrame([
+        (1, "nodes_raw", "5|name|Protein"),
+        (2, "nodes_raw", "6|a|b|c"),
+        (3, "nodes_raw", ""),
+    ], EXTRACT_LINES_SCHEMA)
+    out = str(tmp_path / "out")
+    ingest.ingest_batch(lines, 0, out)
+    ingest.ingest_batch(lines, 0, out)
+    ingest.ingest_batch(lines.filter("line_no = 1").withColumn("line_no", lines.line_no + 10), 1, out)
+    counts = [tuple(r) for r in ingest.streamed_counts(spark, out).collect()]
+    assert counts == [("nodes_raw", 4, 1, 1, 2)]
