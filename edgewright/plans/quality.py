@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgewright.functions import colons_for_semicolons, strip
 from edgewright.functions.text import TOKEN_NAMES
+from edgewright.operators import clean as C
 from edgewright.operators import extract as X
 from edgewright.operators import graph as G
 from edgewright.operators import profile as P
@@ -37,14 +38,20 @@ from edgewright.sources import tables
 def type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Edges per type in each cleaned edge set and in the merged set, most frequent first.
 
-    The three cleaned sets are counted in one aggregation grouped by set and type; the merged
-    set shares the roll-up and join with it.
+    Both counts come from one aggregation of the edge sets over all their columns, so the
+    optimizer cannot prune the two branches apart: the evidence is scanned and rolled up once.
+    Hashing the attribute edges by relation id, as the roll-up join hashes the others, lets that
+    aggregation and the merge dedup run without shuffling the edges.
     """
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
-    per_set = (G.all_edge_sets(control, reference).filter(F.col("type").isNotNull())
-               .groupBy(G.EDGE_SET, "type").agg(F.count(F.lit(1)).alias("n")))
-    merged = (G.merged_edges(control, reference).groupBy("type")
+    attribute = (C.attribute_edges(X.extract_attribute(control))
+                 .withColumn(G.EDGE_SET, F.lit("attribute")).repartition("msrc_id"))
+    sets = G.evidence_edges(control, reference).unionByName(attribute, allowMissingColumns=True)
+    grouped = sets.groupBy(*EDGE_COLUMNS, G.EDGE_SET).agg(F.count(F.lit(1)).alias("_rows"))
+    per_set = (grouped.filter(F.col("type").isNotNull()).groupBy(G.EDGE_SET, "type")
+               .agg(F.sum("_rows").cast("long").alias("n")))
+    merged = (C.merge_edges(grouped.drop(G.EDGE_SET, "_rows")).groupBy("type")
               .agg(F.count(F.lit(1)).alias("n")).select(F.lit("merged").alias(G.EDGE_SET), "*"))
     return per_set.unionByName(merged).orderBy(F.desc("n"), "type", G.EDGE_SET)
 
