@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewright.llm import language, mixing, packing, toxicity
+from edgewright.llm import language, mixing, packing, text_dedup, toxicity
 from edgewright.llm.tables import read, saved
 
 
@@ -18,6 +18,11 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.harmless(docs, read(spark, sf_dir, "labels"))
 
 
+def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return text_dedup.without_near_duplicates(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its target share."""
     return mixing.mix(docs)
@@ -31,6 +36,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", known_language),
     ("toxicity", harmless),
+    ("near-duplicates", distinct),
     ("mixing", mixed),
     ("packing", packed),
 ]

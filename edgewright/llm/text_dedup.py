@@ -8,9 +8,11 @@ alignment matches in order make up at least ``SIMILARITY`` of all their differen
 are the connected components of the links.
 
 Large groups of copies stay cheap: equal texts are compared once, and in each group that agrees in a
-value all texts are compared with one, the text that agrees with most others. Texts that this does
-not link then lead groups of their own, which agree in two values, against linked and unlinked texts
-alike. So the number of comparisons grows with the number of texts, not of pairs.
+value all texts are compared with two leaders, chosen from the texts that agree with most others: the
+first of them by id, which is often the original, and a random one. Texts that a leader is not
+similar to are then compared in smaller groups, which agree in two values: with a central text, and
+all texts of the group with one of them. So the number of comparisons grows with the number of
+texts, not of pairs.
 
 Texts are equal if their words are, in lower case. A text without words is compared as it stands;
 NULL and empty texts are in no class but their own. Ids should be unique: rows that share one are
@@ -146,11 +148,15 @@ def _linked(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     return pairs.join(own, "doc").join(other, "leader").mapInPandas(run, "doc long, leader long")
 
 
-def _with_leaders(groups: DataFrame) -> DataFrame:
-    """Pairs of each document with the highest ``rank`` of its group (``value``), if that is set."""
-    leaders = (groups.where("rank is not null").groupBy("value")
-               .agg(F.max(F.struct("rank", "doc"))["doc"].alias("leader")))
-    return groups.join(leaders, "value").where("doc != leader").select("doc", "leader").distinct()
+def _with_leaders(groups: DataFrame, *orders: F.Column) -> DataFrame:
+    """Pairs of each document with the leaders of its groups (``value``).
+
+    A group's leader has the highest place in an order; a NULL place cannot lead.
+    """
+    leaders = groups.groupBy("value").agg(F.array_distinct(F.array_compact(F.array(
+        *(F.max_by("doc", order) for order in orders)))).alias("leaders"))
+    return (groups.join(leaders, "value").select("*", F.explode("leaders").alias("leader"))
+            .where("doc != leader"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -162,22 +168,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = values.groupBy("value").agg(F.count("*").alias("others")).where("others > 1")
     groups = saved(values.join(shared, "value"), "groups")
     ranks = groups.groupBy("doc").agg(F.sum("others").alias("rank"))
-    pairs = saved(_with_leaders(groups.join(ranks, "doc")), "pairs")
+    random = F.xxhash64("value", "doc")
+    pairs = saved(_with_leaders(groups.join(ranks, "doc"), F.struct("rank", -F.col("doc")), F.struct("rank", random))
+                  .select("doc", "leader").distinct(), "pairs")
     # Both rounds compare only texts that share a value with another.
     candidates = ranks.select(F.col("doc").alias("doc_id"))
     sequences = saved(_sequences(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")),
                       "sequences")
     links = saved(_linked(pairs, sequences), "links")
 
-    # Texts that failed against a leader lead groups that agree in two values.
     unlinked = pairs.join(links, ["doc", "leader"], "left_anti").select("doc").distinct()
     twos = F.array(*(F.xxhash64(F.lit(a), F.col("sketch")[a], F.lit(b), F.col("sketch")[b])
                      for a, b in combinations(range(SKETCH_VALUES), 2)))
-    finer = (distinct.join(ranks.select("doc"), "doc", "left_semi")
-             .join(unlinked.withColumn("leads", F.lit(True)), "doc", "left")
-             .select("doc", "leads", F.explode(twos).alias("value"))
-             .withColumn("rank", F.when(F.col("leads"), F.xxhash64("value", "doc"))))
-    more = _with_leaders(finer).join(pairs, ["doc", "leader"], "left_anti")
+    finer = (distinct.join(ranks, "doc").join(unlinked.withColumn("failed", F.lit(True)), "doc", "left")
+             .select("doc", "rank", "failed", F.explode(twos).alias("value")))
+    more = (_with_leaders(finer, F.when(F.col("failed"), random)).select("doc", "leader")
+            .union(_with_leaders(finer, F.struct("rank", random)).where("failed").select("doc", "leader"))
+            .distinct().join(pairs, ["doc", "leader"], "left_anti"))
     links = links.union(saved(_linked(more, sequences), "more-links"))
 
     classes = connected_components(links, "doc", "leader")
