@@ -9,9 +9,9 @@ are the connected components of the links.
 
 Large groups of copies stay cheap: equal texts are compared once, and in each group that agrees in a
 value all texts are compared with two leaders, chosen from the texts that agree with most others: the
-first of them by id, which is often the original, and a random one. Texts that a leader is not
-similar to are then compared in smaller groups, which agree in two values: with a central text, and
-all texts of the group with one of them. So the number of comparisons grows with the number of
+first of them by id, which is often the original, and a random one. Texts that this links to none are
+then compared in smaller groups, which agree in two values: with a central text, and all texts of the
+group with one of them. So the number of comparisons grows with the number of
 texts, not of pairs.
 
 Texts are equal if their words are, in lower case. A text without words is compared as it stands;
@@ -24,7 +24,6 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -39,6 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCH_VALUES = 12
 PICKED = 2  # shingles in a sketch value
+# Texts are sifted by a hash of their id before they are shuffled: a broadcast of so many rows at most.
+SIEVE_ROWS = 4_000_000
 _SEEDS = mix(np.arange(1, 2 * SKETCH_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -173,18 +174,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                   .select("doc", "leader").distinct(), "pairs")
     # Both rounds compare only texts that share a value with another.
     candidates = ranks.select(F.col("doc").alias("doc_id"))
-    sequences = saved(_sequences(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")),
-                      "sequences")
+    sieve = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_ROWS))
+    sifted = docs.select("doc_id", "text", sieve.alias("sieve")).join(
+        F.broadcast(candidates.select(sieve.alias("sieve")).distinct()), "sieve", "left_semi")
+    sequences = saved(_sequences(sifted.join(candidates, "doc_id", "left_semi")), "sequences")
     links = saved(_linked(pairs, sequences), "links")
 
-    unlinked = pairs.join(links, ["doc", "leader"], "left_anti").select("doc").distinct()
-    twos = F.array(*(F.xxhash64(F.lit(a), F.col("sketch")[a], F.lit(b), F.col("sketch")[b])
-                     for a, b in combinations(range(SKETCH_VALUES), 2)))
-    finer = (distinct.join(ranks, "doc").join(unlinked.withColumn("failed", F.lit(True)), "doc", "left")
-             .select("doc", "rank", "failed", F.explode(twos).alias("value")))
-    more = (_with_leaders(finer, F.when(F.col("failed"), random)).select("doc", "leader")
-            .union(_with_leaders(finer, F.struct("rank", random)).where("failed").select("doc", "leader"))
-            .distinct().join(pairs, ["doc", "leader"], "left_anti"))
+    linked = links.select("doc").union(links.select("leader")).distinct()
+    unlinked = pairs.select("doc").distinct().join(linked, "doc", "left_anti")
+    twos = F.array(*(F.xxhash64(F.lit(a), F.col("sketch")[a], F.lit(b), F.col("sketch")[b % SKETCH_VALUES])
+                     for a in range(SKETCH_VALUES) for b in range(a + 1, a + 4)))
+    finer = (distinct.join(ranks, "doc").join(unlinked.withColumn("alone", F.lit(True)), "doc", "left")
+             .select("doc", "rank", "alone", F.explode(twos).alias("value")))
+    more = saved(_with_leaders(finer, F.when(F.col("alone"), random)).select("doc", "leader")
+                 .union(_with_leaders(finer, F.struct("rank", random)).where("alone").select("doc", "leader"))
+                 .distinct().join(pairs, ["doc", "leader"], "left_anti"), "more-pairs")
     links = links.union(saved(_linked(more, sequences), "more-links"))
 
     classes = connected_components(links, "doc", "leader")
