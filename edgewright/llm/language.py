@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from edgewright.llm.tables import held_out, read
 
 UNDETERMINED = "und"
-SAMPLE_PER_LANGUAGE = 1500  # labelled texts that the centroids are fitted on, by hash of the id
+SAMPLE_PER_LANGUAGE = 600  # labelled texts that the centroids are fitted on, by hash of the id
 CENTROIDS = 4
 DIMENSIONS = 4096
 # Rejected is a cosine below FAR * n / (n + HALF) for a text of n trigrams.
-FAR, HALF = 0.2, 200
+FAR, HALF = 0.12, 200
 
 
 @dataclass
