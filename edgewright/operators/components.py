@@ -15,7 +15,7 @@ from edgewright.session import checkpoint_dir
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node that a link joins to another.
+    """``node`` and ``component``, the smallest node that links lead to, wherever the two differ.
 
     Links have no direction; repeated links, self-links and NULL ends change nothing.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from edgewright.operators import clean as C
 from edgewright.schemas import NODES_FILE
 from edgewright.sources import extract_text as P
-from edgewright.sources.delimited import CORRUPT_RECORD
+from edgewright.sources.delimited import CORRUPT_RECORD, FOURTH_FIELD
 
 _BREAK = r"[\r\n]"
 
@@ -34,13 +34,14 @@ def _requoted(name: Column) -> Column:
 
 
 def source_text(quoted: DataFrame) -> DataFrame:
-    """Each quote-aware row as the text it was read from (several lines for a damaged row)."""
-    broken = F.coalesce(F.col("name").rlike(_BREAK), F.lit(False))
-    # A row without a corrupt-record text had all three fields, so NULL there was an empty field.
-    id_, name, label = (F.coalesce(F.col(c), F.lit("")) for c in ("id", "name", "label"))
-    rebuilt = F.concat_ws("|", id_, F.when(broken, _requoted(name)).otherwise(name), label)
-    return quoted.select(F.coalesce(F.col(CORRUPT_RECORD), rebuilt).alias("text"),
-                         broken.alias("damaged"))
+    """Each quote-aware row as the text it was read from (several lines for a damaged row).
+
+    Only rows of four fields lack that text. They are put together again from their fields; the line
+    they begin with is no node record, but those after a line break may be.
+    """
+    fields = [F.coalesce(F.col(name), F.lit("")) for name in ("id", "name", "label", FOURTH_FIELD)]
+    rebuilt = F.concat_ws("|", *(F.when(field.rlike(_BREAK), _requoted(field)).otherwise(field) for field in fields))
+    return quoted.select(F.coalesce(F.col(CORRUPT_RECORD), rebuilt).alias("text"))
 
 
 def recover_records(quoted: DataFrame) -> DataFrame:

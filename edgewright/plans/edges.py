@@ -11,8 +11,9 @@ from edgewright.operators import clean as C
 from edgewright.operators import endpoints as E
 from edgewright.operators import extract as X
 from edgewright.operators import graph as G
-from edgewright.plans.sqltext import clean, mark, rollups, strip
-from edgewright.schemas import CONTEXT_COLUMNS, EDGE_COLUMNS, EVIDENCE_COLUMNS
+from edgewright.plans.extract import EXTRACT_DIRECTED_SQL, EXTRACT_UNDIRECTED_SQL
+from edgewright.plans.sqltext import clean, mark, strip
+from edgewright.schemas import EDGE_COLUMNS, EVIDENCE_COLUMNS
 from edgewright.sources import tables
 
 
@@ -86,23 +87,10 @@ def normalize_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL: cleaned edge sets as the three extracts followed by the cleaning rules.
-_CTX = CONTEXT_COLUMNS
-
-_DIRECTED_EXTRACT = f"""
-SELECT c.id AS msrc_id, c.inkey[1] AS start_id, c.controltype AS type, c.num_refs AS ref_count,
-       c.outkey[1] AS end_id, {rollups(prefix='r.')}
-FROM kg_control c JOIN kg_reference r ON c.id = r.id
-WHERE c.inkey[1] IS NOT NULL AND c.outkey[1] IS NOT NULL
-GROUP BY c.id, c.inkey[1], c.controltype, c.num_refs, c.outkey[1]
-"""
+_DIRECTED_EXTRACT = f"SELECT * EXCLUDE (id2) FROM ({EXTRACT_DIRECTED_SQL})"
 
 _UNDIRECTED_EXTRACT = f"""
-SELECT c.id AS msrc_id, c.inoutkey[1] AS start_id, c.controltype AS type,
-       c.num_refs AS ref_count, c.inoutkey[2] AS end_id,
-       {rollups(['effect', 'mechanism'] + _CTX, 'r.')}
-FROM kg_control c JOIN kg_reference r ON c.id = r.id
-WHERE c.inkey[1] IS NULL AND c.outkey[1] IS NULL
-GROUP BY c.id, c.inoutkey, c.controltype, c.num_refs
+SELECT * REPLACE (inoutkey[1] AS start_id, inoutkey[2] AS end_id) FROM ({EXTRACT_UNDIRECTED_SQL})
 """
 
 

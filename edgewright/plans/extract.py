@@ -91,7 +91,7 @@ def unplaced_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relations_without_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relations no evidence row refers to, which the evidence join drops."""
-    evidence_ids = tables.reference(spark, source_dir).select("id")
+    evidence_ids = tables.reference(spark, source_dir).select("id").distinct()
     return (tables.control(spark, source_dir)
             .join(evidence_ids, "id", "left_anti")
             .select("id", "controltype", "num_refs"))
@@ -155,29 +155,6 @@ def evidence_year_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.control(spark, source_dir).select("id").join(spans, "id")
 
 
-EXTRACT_DIRECTED_SQL = f"""
-SELECT c.id AS msrc_id, c.inkey[1] AS start_id, c.controltype AS type,
-       string_agg(DISTINCT r.effect, ', ' ORDER BY r.effect) AS effect,
-       string_agg(DISTINCT r.mechanism, ', ' ORDER BY r.mechanism) AS mechanism,
-       c.num_refs AS ref_count, c.outkey[1] AS end_id, c.id AS id2,
-       {rollups(CONTEXT_COLUMNS + ['nct_id', 'phase'], 'r.')}
-FROM kg_control c JOIN kg_reference r ON c.id = r.id
-WHERE c.inkey[1] IS NOT NULL AND c.outkey[1] IS NOT NULL
-GROUP BY c.id, c.inkey[1], c.controltype, c.num_refs, c.outkey[1]
-"""
-
-EXTRACT_UNDIRECTED_SQL = f"""
-SELECT c.id AS msrc_id, CAST(NULL AS BIGINT) AS start_id, any_value(c.inoutkey) AS inoutkey,
-       c.controltype AS type, any_value(c.relationship) AS relationship,
-       string_agg(DISTINCT r.effect, ', ' ORDER BY r.effect) AS effect,
-       string_agg(DISTINCT r.mechanism, ', ' ORDER BY r.mechanism) AS mechanism,
-       any_value(c.num_refs) AS ref_count, CAST(NULL AS BIGINT) AS end_id, c.id AS id2,
-       {rollups(CONTEXT_COLUMNS, 'r.')}
-FROM kg_control c JOIN kg_reference r ON c.id = r.id
-WHERE c.inkey[1] IS NULL AND c.outkey[1] IS NULL
-GROUP BY c.id, c.controltype
-"""
-
 EXTRACT_ATTRIBUTE_SQL = """
 SELECT id AS msrc_id, inkey[1] AS start_id, attributes AS id2, relationship AS type,
        outkey[1] AS end_id
@@ -194,6 +171,23 @@ EVIDENCE_ROLLUP_SQL = f"""
 SELECT id, count(*) AS n_rows, {rollups()} FROM kg_reference GROUP BY id
 """
 
+# Relations with their roll-ups; both kinds of edge start from these rows.
+RELATIONS_WITH_EVIDENCE_SQL = f"""
+SELECT c.*, e.* EXCLUDE (id) FROM kg_control c JOIN ({EVIDENCE_ROLLUP_SQL}) e ON e.id = c.id
+"""
+
+EXTRACT_DIRECTED_SQL = f"""
+SELECT id AS msrc_id, inkey[1] AS start_id, controltype AS type, effect, mechanism,
+       num_refs AS ref_count, outkey[1] AS end_id, id AS id2, {', '.join(CONTEXT_COLUMNS)}, nct_id, phase
+FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE NOT (inkey[1] IS NULL OR outkey[1] IS NULL)
+"""
+
+EXTRACT_UNDIRECTED_SQL = f"""
+SELECT id AS msrc_id, NULL::BIGINT AS start_id, inoutkey, controltype AS type, relationship, effect,
+       mechanism, num_refs AS ref_count, NULL::BIGINT AS end_id, id AS id2, {', '.join(CONTEXT_COLUMNS)}
+FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE coalesce(inkey[1], outkey[1]) IS NULL
+"""
+
 ENDPOINT_PAIRS_SQL = """
 SELECT id, inkey[1] AS in_first, outkey[1] AS out_first, inoutkey[1] AS io_first,
        inoutkey[2] AS io_second, CAST(coalesce(len(inoutkey), 0) AS INTEGER) AS n_io

@@ -13,6 +13,8 @@ session's checkpoint folder, for use as registered queries.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,6 +192,7 @@ def graph_bundle_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full build from the tables
 
+BUILD_PREFIX = "build-"
 BUILD_STAGES = [
     "relations_with_evidence", "attribute_extract", "nodes_extract",
     "directed_edges", "undirected_edges", "attribute_edges", "nodes", "relationships",
@@ -200,21 +203,34 @@ class BuildStopped(Exception):
     """Raised by :func:`build_graph` after the stage named by ``until``."""
 
 
-def _build_stages(spark: SparkSession, source_dir: str, out_dir: str, resume: bool,
+def _build_folder(spark: SparkSession, source_dir: str, out_dir: str, resume: bool) -> str:
+    """Folder for the stages of one build from one source.
+
+    It is a new one, or with ``resume`` that of the newest build, provided that this build is of the
+    same source and was not finished.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    fs, builds = S.filesystem(spark, f"{out_dir}/_stages")
+    names = [status.getPath().getName() for status in fs.listStatus(builds)] if fs.exists(builds) else []
+    newest = max((name for name in names if name.startswith(BUILD_PREFIX)), default="")
+    folder = f"{out_dir}/_stages/{newest}"
+    if resume and newest.endswith(f".{source}") and not S.exists(spark, f"{folder}/_published"):
+        return folder
+    return f"{out_dir}/_stages/{S.new_version(BUILD_PREFIX)}.{source}"
+
+
+def _build_stages(spark: SparkSession, source_dir: str, stage_dir: str,
                   until: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(relationships, nodes, rejects) of the build, each read back from its stage."""
-    if until is not None and until not in BUILD_STAGES:
-        raise ValueError(f"unknown stage {until!r}")
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
     node = tables.node(spark, source_dir)
-    stage_dir = f"{out_dir}/_stages"
 
     def stage(name: str, build, schema=None, partition_by=None) -> DataFrame:
         path = f"{stage_dir}/{name}"
-        if not (resume and S.stage_complete(spark, path)):
+        if not S.stage_complete(spark, path):
             S.save_stage(build(), path, partition_by)
-        df = S.load_stage(spark, path, schema)
+        df = S.load_stage(spark, path, schema or build().schema)
         if name == until:
             raise BuildStopped(name)
         return df
@@ -239,18 +255,23 @@ def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
                 until: str | None = None) -> DataFrame:
     """Build the import bundle from the source tables through typed stages.
 
-    Stages live in ``out_dir/_stages``. With ``resume`` every complete stage (an attempt with
-    Spark's commit marker) is read back instead of recomputed, and an interrupted attempt is
-    ignored and redone; without it every stage gets a new attempt. ``until`` stops after the
+    Each build has a folder of its own in ``out_dir/_stages``. With ``resume``, the newest build goes
+    on if it was of the same source and did not finish: complete stages (those with Spark's commit
+    marker) are read back, an interrupted one is redone. Otherwise a new build starts. The tables of
+    a source must not change between a stop and the resume. ``until`` stops after the
     named stage, raising :class:`BuildStopped`. The bundle and the rejected relations
     (``edge_rejects``) go to a new run folder, published when complete, which replaces earlier
     runs for readers of :func:`latest_output`. Returns the relationship rows.
     """
-    edges, nodes, rejects = _build_stages(spark, source_dir, out_dir, resume, until)
+    if until is not None and until not in BUILD_STAGES:
+        raise ValueError(f"unknown stage {until!r}")
+    build = _build_folder(spark, source_dir, out_dir, resume)
+    edges, nodes, rejects = _build_stages(spark, source_dir, build, until)
     run = S.new_run(out_dir)
     S.save_stage(rejects, f"{run}/edge_rejects")
     write_bundle(spark, edges, nodes, run)
     S.publish(spark, run)
+    S.publish(spark, build)
     return edges
 
 
@@ -275,9 +296,10 @@ def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str,
     Loadable and dangling edges come from one annotated stage, so together they are exactly the
     merged relationship set.
     """
-    edges, nodes, rejects = _build_stages(spark, source_dir, out_dir, resume, None)
-    S.save_stage(E.annotate_endpoints(edges, nodes), f"{out_dir}/_stages/checked_relationships")
-    checked = S.load_stage(spark, f"{out_dir}/_stages/checked_relationships")
+    build = _build_folder(spark, source_dir, out_dir, resume)
+    edges, nodes, rejects = _build_stages(spark, source_dir, build, None)
+    S.save_stage(E.annotate_endpoints(edges, nodes), f"{build}/checked_relationships")
+    checked = S.load_stage(spark, f"{build}/checked_relationships")
     ok = F.col("start_known") & F.col("end_known")
     loadable = checked.filter(ok).select(*EDGE_SCHEMA.names)
     missing = (F.when(~F.col("start_known") & ~F.col("end_known"), F.lit("both"))
@@ -288,6 +310,7 @@ def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str,
     write_bundle(spark, loadable, nodes, run)
     D.write_pipe_text(dangling, f"{run}/dangling_relationships")
     S.publish(spark, run)
+    S.publish(spark, build)
     return loadable
 
 

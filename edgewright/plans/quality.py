@@ -78,6 +78,9 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     per_set = G.all_edge_sets(control, reference).groupBy(G.EDGE_SET).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in EDGE_COLUMNS])
+    # Edge sets without rows are reported too.
+    sets = spark.createDataFrame([(name,) for name in SET_COLUMNS], f"{G.EDGE_SET} string")
+    per_set = sets.join(per_set, G.EDGE_SET, "left").na.fill(0)
     long = per_set.unpivot([G.EDGE_SET, "n_rows"], EDGE_COLUMNS, "column_name", "n_null")
     columns = F.create_map(*[x for name, cols in SET_COLUMNS.items()
                              for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))])

@@ -36,11 +36,16 @@ def read_unquoted_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unquoted_extract_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The node extract written unquoted (NULL as 'None') and read back without quoting."""
+    """The node extract written unquoted (NULL as 'None') and read back without quoting.
+
+    Rows that hold a pipe or a line break would come back as other rows. They are saved apart.
+    """
     nodes = X.extract_nodes(tables.node(spark, source_dir))
-    path = f"{run_folder(spark, 'unquoted-roundtrip')}/nodes_raw"
-    D.write_unquoted(nodes, path)
-    return read_unquoted_nodes(spark, path)
+    out = run_folder(spark, "unquoted-roundtrip")
+    unsafe = F.concat_ws("", "name", "label").rlike(r"[|\r\n]")
+    S.save_stage(nodes.filter(unsafe), f"{out}/rejects")
+    D.write_unquoted(nodes.filter(~unsafe), f"{out}/nodes_raw")
+    return read_unquoted_nodes(spark, f"{out}/nodes_raw")
 
 
 def stage_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,20 +60,19 @@ def stage_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 def import_file_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relationship and node files in the importer's format; returns the node rows read back.
 
-    The relationship files are written and read back the same way (see ``read_import_text``).
+    The relationship files are read back too; any difference from the merged edges is an error.
     """
     out = run_folder(spark, "import-roundtrip")
     edges = G.merged_edges(tables.control(spark, source_dir), tables.reference(spark, source_dir))
     nodes = G.graph_nodes(tables.node(spark, source_dir))
     D.write_pipe_text(edges, f"{out}/relationships")
     D.write_pipe_text(nodes, f"{out}/nodes")
+    back = D.read_import_text(spark, f"{out}/relationships", EDGE_SCHEMA)
+    if not edges.exceptAll(back).isEmpty() or not back.exceptAll(edges).isEmpty():
+        raise ValueError(f"the relationship files in {out} differ from the merged edges")
     return D.read_import_text(spark, f"{out}/nodes", RAW_NODE_SCHEMA)
 
 
-def read_import_relationships(spark: SparkSession, path: str) -> DataFrame:
-    return D.read_import_text(spark, path, EDGE_SCHEMA)
-
-
 # Reference SQL: the node rows an unquoted export can carry intact.
 UNQUOTED_EXTRACT_ROUNDTRIP_SQL = """
 SELECT id, name, nodetype AS label FROM kg_node

@@ -120,15 +120,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 CORRUPT_RECORD = "_corrupt_record"
+FOURTH_FIELD = "_fourth"
 
 
 def read_quoted_nodes(spark: SparkSession, path: str) -> DataFrame:
     """A node file read with '"' as the quote character, as a quote-aware tool would read it.
 
-    An unclosed quote makes a name swallow the lines after it. Records with the wrong number of
-    fields keep their raw text in ``_corrupt_record``, which the repair uses.
+    An unclosed quote makes a name swallow the lines after it. Every record keeps its raw text in
+    ``_corrupt_record``, which the repair uses: Spark fills that column for records with the wrong
+    number of fields, and a fourth field that no node file has makes all records such.
     """
     schema = T.StructType([T.StructField(c, T.StringType())
-                           for c in ("id", "name", "label", CORRUPT_RECORD)])
+                           for c in ("id", "name", "label", FOURTH_FIELD, CORRUPT_RECORD)])
     options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
     return spark.read.schema(schema).options(**options).csv(path)

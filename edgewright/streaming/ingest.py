@@ -18,11 +18,12 @@ from edgewright.schemas import EXTRACT_LINES_SCHEMA
 from edgewright.streaming import changelog
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of (line_no, file, line) rows arriving in a folder, as a stream."""
-    return (spark.readStream.schema(EXTRACT_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(EXTRACT_LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -41,7 +42,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1,
+                        checkpoint_dir: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Ingest lines as they land; with ``available_now`` stop once all landed files are done."""
     writer = (line_stream(spark, landing_dir, files_per_batch).writeStream

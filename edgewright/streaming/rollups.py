@@ -21,11 +21,12 @@ from edgewright.schemas import EVIDENCE_COLUMNS, REFERENCE_SCHEMA
 from edgewright.streaming import changelog
 
 
-def evidence_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def evidence_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Evidence Parquet files arriving in a folder, as a stream with the declared schema."""
-    return (spark.readStream.schema(REFERENCE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(REFERENCE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def streaming_rollup(evidence: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def streaming_rollup(evidence: DataFrame) -> DataFrame:
 
 
 def start_rollup_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1,
+                        checkpoint_dir: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the roll-up changelog in ``output_dir`` current; returns the running query.
 
@@ -65,7 +66,7 @@ def compact_rollup_state(spark: SparkSession, output_dir: str) -> str:
 
 
 def start_directed_edge_stream(spark: SparkSession, control: DataFrame, landing_dir: str,
-                               output_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                               output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
     """Keep cleaned directed edges current as evidence arrives; ``control`` is static.
 

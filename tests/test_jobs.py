@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -46,10 +47,11 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, sf_small, tmp_path, s
     out = str(tmp_path)
     with pytest.raises(jobs.BuildStopped):
         jobs.build_graph(spark, sf_small, out, until=stop)
-    assert S.stage_complete(spark, os.path.join(out, "_stages", stop))
+    [build] = glob.glob(f"{out}/_stages/build-*")
+    assert S.stage_complete(spark, os.path.join(build, stop))
     assert S.latest_run(spark, out) is None
     # The stage after the stop point is left half-written: files but no commit marker.
-    partial = os.path.join(out, "_stages", "relationships", S.new_version())
+    partial = os.path.join(build, "relationships", S.new_version())
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000-stale.parquet"), "w") as handle:
         handle.write("not parquet")
@@ -58,6 +60,19 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, sf_small, tmp_path, s
     assert Counter(spark_rows(result)) == Counter(spark_rows(edges.merged_edges(spark, sf_small)))
 
 
+@pytest.mark.parametrize("job", [jobs.build_graph, jobs.build_loadable_graph])
+def test_resume_never_uses_stages_of_another_build(spark, sf_small, tmp_path, job):
+    out, other = str(tmp_path / "out"), str(tmp_path / "other")
+    for table in ("kg_control", "kg_reference", "kg_node"):
+        rows = tables.read_table(spark, sf_small, table)
+        (rows.limit(0) if table == "kg_control" else rows).write.parquet(f"{other}/{table}.parquet")
+    job(spark, other, out)
+    with pytest.raises(jobs.BuildStopped):
+        jobs.build_graph(spark, sf_small, out, until="relations_with_evidence")
+    assert job(spark, other, out, resume=True).count() == 0
+    assert job(spark, sf_small, out, resume=True).count() > 0
+
+
 def test_preprocess_job_writes_bundle_and_quarantine(spark, sf_small, tmp_path):
     lines = tables.extract_lines(spark, sf_small)
     result = jobs.preprocess(spark, lines, str(tmp_path))

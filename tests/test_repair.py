@@ -30,6 +30,12 @@ def test_repair_recovers_all_five_records(spark, tmp_path):
                     (5, "fine", "D")]
 
 
+def test_repair_keeps_quotes_and_leaves_out_lines_of_four_fields(spark, tmp_path):
+    # Made-up names in quotes, one of them with a pipe.
+    quoted = read_quoted_nodes(spark, _write(tmp_path, '1|"abc"|P\n2|a|b|c\n3|"d|e"|Q\n4|x|R\n'))
+    assert sorted(tuple(r) for r in repair_nodes(quoted).collect()) == [(1, '"abc"', "P"), (4, "x", "R")]
+
+
 def test_repair_keeps_only_well_formed_lines(spark, tmp_path):
     quoted = read_quoted_nodes(spark, _write(tmp_path, OPEN_TO_END))
     rows = sorted(tuple(r) for r in repair_nodes(quoted).collect())

@@ -10,7 +10,7 @@ from oracle import spark_rows
 from edgewright.operators import clean as C
 from edgewright.operators import extract as X
 from edgewright.schemas import EXTRACT_LINES_SCHEMA
-from edgewright.streaming import ingest, rollups
+from edgewright.streaming import changelog, ingest, rollups
 
 
 def _land(df, folder):
@@ -83,6 +83,21 @@ def test_ingest_stream_counts_each_line_once(spark, tmp_path):
     assert rejects == [(3, "bad_number"), (5, "field_count")]
 
 
+def test_state_has_committed_batches_only_and_skips_those_before_a_snapshot(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for batch in (0, 999, 1000):
+        changelog.write_batch(spark.range(5).selectExpr("id", f"{batch} AS value"), batch, out)
+    # A newer attempt whose commit was cut off half-way: files, but no marker.
+    changelog.write_batch(spark.range(1).selectExpr("id", "-1 AS value"), 1000, out)
+    newest = sorted((tmp_path / "out" / "range=1" / "batch_id=1000").iterdir())[-1]
+    (newest / "_SUCCESS").unlink()
+    assert {tuple(r) for r in changelog.current_state(spark, out, ["id"]).collect()} == {(i, 1000) for i in range(5)}
+    changelog.compact(spark, out, ["id"])
+    changelog.write_batch(spark.range(1).selectExpr("id", "7 AS value"), 1001, out)
+    assert [path.split("/")[-2] for path in changelog.committed_batches(spark, out, 1000)] == ["batch_id=1001"]
+    assert {tuple(r) for r in changelog.current_state(spark, out, ["id"]).collect()} == {(0, 7), *((i, 1000) for i in range(1, 5))}
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     # Made-up lines; the same batch is written twice, as after a crash before its commit.
     lines = spark.createDataFrame([
