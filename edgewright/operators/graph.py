@@ -47,7 +47,10 @@ def evidence_edges(control: DataFrame, reference: DataFrame) -> DataFrame:
 
 def rejects_of(control: DataFrame, reference: DataFrame) -> DataFrame:
     """Relations with evidence that cannot become a directed or undirected edge, with why."""
-    return C.edge_rejects_of_joined(X.relations_with_evidence(control, reference))
+    relations = X.with_endpoints(control).filter(F.col("shape").isin(X.DIRECTED, X.UNDIRECTED))
+    # The few unusable relations are found first; each only needs to know whether it has evidence.
+    return C.edge_rejects_of_joined(relations).join(
+        reference.select(F.col("id").alias("msrc_id")).distinct(), "msrc_id", "left_semi")
 
 
 def all_edge_sets(control: DataFrame, reference: DataFrame) -> DataFrame:

@@ -64,11 +64,10 @@ def dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_node_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Node ids on more than one cleaned node row, which an importer rejects."""
     nodes = clean_nodes(spark, source_dir)
-    return (nodes.groupBy("id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("name").alias("n_names"),
-                 F.count_distinct("label").alias("n_labels"))
-            .filter(F.col("n_rows") > 1))
+    # Two distinct counts multiply their rows, so only those of repeated ids get there.
+    repeated = nodes.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    return (nodes.join(repeated, "id").groupBy("id", "n_rows")
+            .agg(F.count_distinct("name").alias("n_names"), F.count_distinct("label").alias("n_labels")))
 
 
 def parallel_edges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,10 +203,9 @@ def node_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
     Both endpoints of every edge feed one aggregation, combined map-side, so a hub node that a
     large share of edges points at costs one partial count per task.
     """
-    merged = merged_edges(spark, source_dir)
-    ends = merged.select(F.col("start_id").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")) \
-        .unionByName(merged.select(F.col("end_id").alias("id"), F.lit(0).alias("o"),
-                                   F.lit(1).alias("i")))
+    ends = merged_edges(spark, source_dir).select(F.inline(F.array(
+        F.struct(F.col("start_id").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("end_id").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
     degrees = ends.groupBy("id").agg(F.sum("o").cast("long").alias("out_degree"),
                                      F.sum("i").cast("long").alias("in_degree"))
     known = clean_nodes(spark, source_dir).select("id").distinct().withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewright.operators.components import connected_components
+from edgewright.operators.pagerank import pagerank
 from edgewright.plans import edges as Q
 from edgewright.plans import jobs
 from edgewright.schemas import EDGE_SCHEMA
@@ -24,6 +25,12 @@ def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.join(sizes, "component_id").select("id", "component_id", "n_nodes")
 
 
+def node_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every node of the importable graph, by the edges that lead to it."""
+    nodes = Q.clean_nodes(spark, source_dir).select("id").distinct()
+    return pagerank(nodes, Q.loadable_edges(spark, source_dir), "start_id", "end_id")
+
+
 def within_steps(edges: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
     """Distinct ``id`` of the seeds and all nodes at most ``steps`` edges away, in any direction."""
     links = edges.select("start_id", "end_id").union(edges.select("end_id", "start_id")).distinct()

@@ -70,25 +70,27 @@ EXTRACT_FILES = {
 }
 
 
-def extract_all(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def extract_all(spark: SparkSession, source: str | tables.SourceTables, out_dir: str) -> DataFrame:
     """Write the four raw extracts as pipe-delimited text; return rows read back per dataset.
 
+    ``source`` is a folder of Parquet tables, or the tables themselves.
+
     The files go to a new run folder below ``out_dir``, published when all four are written, so
     the newest published run replaces earlier extracts for every reader. The evidence roll-up and
     join run once, saved as a stage split by relation shape; the directed and undirected extracts
     are written from that stage.
     """
     run = S.new_run(out_dir)
-    control = tables.control(spark, source_dir)
-    reference = tables.reference(spark, source_dir)
+    control, reference, node, _ = tables.source_tables(spark, source)
     stage = f"{run}/_stages/relations_with_evidence"
-    S.save_stage(X.relations_with_evidence(control, reference), stage, partition_by=["shape"])
-    joined = S.load_stage(spark, stage)
+    relations = X.relations_with_evidence(control, reference)
+    S.save_stage(relations, stage, partition_by=["shape"])
+    joined = S.load_stage(spark, stage, relations.schema)
     datasets = {
         "directed": X.directed_rows(joined),
         "undirected": X.undirected_rows(joined),
         "attribute": X.extract_attribute(control),
-        "nodes": X.extract_nodes(tables.node(spark, source_dir)),
+        "nodes": X.extract_nodes(node),
     }
     counts = None
     for name, df in datasets.items():
@@ -190,6 +192,37 @@ def graph_bundle_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return preprocess(spark, lines, run_folder(spark, "bundle"))
 
 
+def import_extracts(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """From the text files of :func:`extract_all` to an import bundle; returns its relationship rows.
+
+    Unlike :func:`preprocess`, which takes single lines, this reads whole records, whose quoted values
+    may hold line breaks, and the node file is quoted too. A record that does not fit its layout fails
+    the job. Each part file is parsed once, by one task, and saved with its types. Relations that
+    cannot become an edge go to ``edge_rejects``.
+    """
+    run = S.new_run(out_dir)
+    rows = {}
+    for name, (file, schema) in EXTRACT_FILES.items():
+        stage = f"{run}/_stages/{file}"
+        S.save_stage(D.read_pipe_text(spark, f"{folder}/{file}", schema), stage)
+        rows[name] = S.load_stage(spark, stage, schema)
+    S.save_stage(C.edge_rejects(rows["directed"], rows["undirected"]), f"{run}/edge_rejects")
+    merged = C.merge_edges(C.directed_edges(rows["directed"]), C.undirected_edges(rows["undirected"]),
+                           C.attribute_edges(rows["attribute"]))
+    S.save_stage(merged, f"{run}/_stages/relationships")
+    edges = S.load_stage(spark, f"{run}/_stages/relationships", EDGE_SCHEMA)
+    write_bundle(spark, edges, C.clean_nodes(rows["nodes"]), run)
+    S.publish(spark, run)
+    return edges
+
+
+def text_extract_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the four raw extracts as text, then build the import bundle from those files alone."""
+    folder = run_folder(spark, "text-import")
+    extract_all(spark, source_dir, f"{folder}/extracts")
+    return import_extracts(spark, latest_output(spark, f"{folder}/extracts"), f"{folder}/bundle")
+
+
 # ---------------------------------------------------------------- full build from the tables
 
 BUILD_PREFIX = "build-"
@@ -203,13 +236,13 @@ class BuildStopped(Exception):
     """Raised by :func:`build_graph` after the stage named by ``until``."""
 
 
-def _build_folder(spark: SparkSession, source_dir: str, out_dir: str, resume: bool) -> str:
+def _build_folder(spark: SparkSession, source_name: str, out_dir: str, resume: bool) -> str:
     """Folder for the stages of one build from one source.
 
     It is a new one, or with ``resume`` that of the newest build, provided that this build is of the
     same source and was not finished.
     """
-    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    source = hashlib.sha256(source_name.encode()).hexdigest()[:16]
     fs, builds = S.filesystem(spark, f"{out_dir}/_stages")
     names = [status.getPath().getName() for status in fs.listStatus(builds)] if fs.exists(builds) else []
     newest = max((name for name in names if name.startswith(BUILD_PREFIX)), default="")
@@ -219,12 +252,10 @@ def _build_folder(spark: SparkSession, source_dir: str, out_dir: str, resume: bo
     return f"{out_dir}/_stages/{S.new_version(BUILD_PREFIX)}.{source}"
 
 
-def _build_stages(spark: SparkSession, source_dir: str, stage_dir: str,
+def _build_stages(spark: SparkSession, source: tables.SourceTables, stage_dir: str,
                   until: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(relationships, nodes, rejects) of the build, each read back from its stage."""
-    control = tables.control(spark, source_dir)
-    reference = tables.reference(spark, source_dir)
-    node = tables.node(spark, source_dir)
+    control, reference, node, _ = source
 
     def stage(name: str, build, schema=None, partition_by=None) -> DataFrame:
         path = f"{stage_dir}/{name}"
@@ -251,10 +282,12 @@ def _build_stages(spark: SparkSession, source_dir: str, stage_dir: str,
     return edges, nodes, C.edge_rejects_of_joined(joined)
 
 
-def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = False,
+def build_graph(spark: SparkSession, source: str | tables.SourceTables, out_dir: str, resume: bool = False,
                 until: str | None = None) -> DataFrame:
     """Build the import bundle from the source tables through typed stages.
 
+    ``source`` is a folder of Parquet tables, or the tables themselves, read from a database or a dump.
+
     Each build has a folder of its own in ``out_dir/_stages``. With ``resume``, the newest build goes
     on if it was of the same source and did not finish: complete stages (those with Spark's commit
     marker) are read back, an interrupted one is redone. Otherwise a new build starts. The tables of
@@ -265,8 +298,9 @@ def build_graph(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     """
     if until is not None and until not in BUILD_STAGES:
         raise ValueError(f"unknown stage {until!r}")
-    build = _build_folder(spark, source_dir, out_dir, resume)
-    edges, nodes, rejects = _build_stages(spark, source_dir, build, until)
+    source = tables.source_tables(spark, source)
+    build = _build_folder(spark, source.name, out_dir, resume)
+    edges, nodes, rejects = _build_stages(spark, source, build, until)
     run = S.new_run(out_dir)
     S.save_stage(rejects, f"{run}/edge_rejects")
     write_bundle(spark, edges, nodes, run)
@@ -289,15 +323,16 @@ def graph_import_resume_query(spark: SparkSession, source_dir: str) -> DataFrame
     return build_graph(spark, source_dir, out_dir, resume=True)
 
 
-def build_loadable_graph(spark: SparkSession, source_dir: str, out_dir: str,
+def build_loadable_graph(spark: SparkSession, source: str | tables.SourceTables, out_dir: str,
                          resume: bool = False) -> DataFrame:
     """Import bundle of the edges whose endpoints exist; dangling edges written as rejects.
 
     Loadable and dangling edges come from one annotated stage, so together they are exactly the
     merged relationship set.
     """
-    build = _build_folder(spark, source_dir, out_dir, resume)
-    edges, nodes, rejects = _build_stages(spark, source_dir, build, None)
+    source = tables.source_tables(spark, source)
+    build = _build_folder(spark, source.name, out_dir, resume)
+    edges, nodes, rejects = _build_stages(spark, source, build, None)
     S.save_stage(E.annotate_endpoints(edges, nodes), f"{build}/checked_relationships")
     checked = S.load_stage(spark, f"{build}/checked_relationships")
     ok = F.col("start_known") & F.col("end_known")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgewright.functions import members_text
+from edgewright.schemas import RAW_FILES
 
 PIPE = "|"
 
@@ -119,6 +120,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("line_no"), "file", "line")
 
 
+def read_extract_lines(spark: SparkSession, folder: str, extension: str = "") -> DataFrame:
+    """Lines of the four raw extract files of a folder as (line_no, file, line).
+
+    A file may be one text file or a folder of part files. Lines end at LF, so large files are split
+    over many tasks; a value that holds a line feed is cut there.
+    """
+    lines = None
+    for file in RAW_FILES:
+        part = spark.read.text(f"{folder}/{file}{extension}", lineSep="\n").select(
+            F.lit(file).alias("file"), F.col("value").alias("line"))
+        lines = part if lines is None else lines.union(part)
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), "file", "line")
+
+
 CORRUPT_RECORD = "_corrupt_record"
 FOURTH_FIELD = "_fourth"
 

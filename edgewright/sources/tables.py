@@ -6,6 +6,8 @@ query that needs two columns of the evidence table reads only those two.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewright.schemas import (
@@ -27,6 +29,18 @@ SCHEMAS = {
 }
 
 
+class SourceTables(NamedTuple):
+    """The three source tables of a graph, read from wherever they are kept.
+
+    ``name`` tells sources apart: a build resumes only for the source that it was started with.
+    """
+
+    control: DataFrame
+    reference: DataFrame
+    node: DataFrame
+    name: str
+
+
 def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
@@ -57,3 +71,10 @@ def node(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of the raw extract files: line_no, file, line."""
     return read_table(spark, source_dir, EXTRACT_LINES_TABLE)
+
+
+def source_tables(spark: SparkSession, source: str | SourceTables) -> SourceTables:
+    """The source tables of a Parquet folder; tables that are given already come back as they are."""
+    if isinstance(source, SourceTables):
+        return source
+    return SourceTables(control(spark, source), reference(spark, source), node(spark, source), source.rstrip("/"))
