@@ -27,6 +27,7 @@ from edgewright.operators.repair import repair_nodes
 from edgewright.plans import extract as P
 from edgewright.schemas import (
     EDGE_SCHEMA,
+    EXTRACT_LINES_SCHEMA,
     NODE_HEADER,
     RAW_ATTRIBUTE_SCHEMA,
     RAW_DIRECTED_SCHEMA,
@@ -110,10 +111,13 @@ def extract_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest job
 
-def _ingest(spark: SparkSession, lines: DataFrame, run: str) -> None:
-    annotated = R.annotated_files(lines).withColumn(
+def _with_outcome(lines: DataFrame) -> DataFrame:
+    return R.annotated_files(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
-    S.save_stage(annotated, f"{run}/typed", partition_by=["file", "outcome"])
+
+
+def _ingest(spark: SparkSession, lines: DataFrame, run: str) -> None:
+    S.save_stage(_with_outcome(lines), f"{run}/typed", partition_by=["file", "outcome"])
 
 
 def ingest_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -129,7 +133,9 @@ def ingest_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
 
 
 def _typed_stage(spark: SparkSession, run: str) -> DataFrame:
-    return S.load_stage(spark, f"{run}/typed")
+    # A stage without rows has no files to infer the columns from.
+    schema = _with_outcome(spark.createDataFrame([], EXTRACT_LINES_SCHEMA)).schema
+    return S.load_stage(spark, f"{run}/typed", schema)
 
 
 def typed_rows(spark: SparkSession, run: str, file: str) -> DataFrame:

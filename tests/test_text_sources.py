@@ -88,3 +88,9 @@ def test_rejects_need_evidence(spark):
 def test_repeated_ids_are_found_before_names_are_counted(spark, sf_small):
     plan = edges.duplicate_node_ids(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.index("Join")
+
+
+def test_preprocess_without_lines_gives_an_empty_bundle(spark, sf_small, tmp_path):
+    lines = tables.extract_lines(spark, sf_small).limit(0)
+    assert jobs.preprocess(spark, lines, f"{tmp_path}/out").count() == 0
+    assert jobs.ingest_raw_lines(spark, lines, f"{tmp_path}/ingest").count() == 0
