@@ -3,7 +3,9 @@
 Each source gets a share of the total size by weight, limited to a multiple of its own size; what
 is cut off goes to the other sources by weight. The ratio of target to size is a source's rate.
 Every document is emitted floor(rate) times, plus once more with a probability equal to the
-fraction, decided by a seeded hash of its id, so that reruns agree.
+fraction, decided by a seeded hash of its id, so that reruns agree. A few long documents could take a
+small source far from its target, so several seeds are tried and each source uses the one that comes
+closest.
 
 Sources are weighted in code point order with the NULL source last. A NULL text has size 0. Rows
 that share an id are decided alike. An empty table gives an empty mix.
@@ -13,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewright.llm.tables import read, saved, word_count
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
+SEEDS = 32  # tried for each source
 # A table of source rates up to this size is broadcast; a larger one is joined by shuffling.
 BROADCAST_BYTES = 32_000_000
 
@@ -49,25 +52,45 @@ def source_rates(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                     .otherwise(0.0).alias("rate")))
 
 
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the columns of ``rates`` to rows that have ``source``."""
+    bytes_ = rates.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
+    rates = rates.withColumnRenamed("source", "rate_source")
+    return rows.join(F.broadcast(rates) if bytes_ <= BROADCAST_BYTES else rates,
+                     F.col("source").eqNullSafe(F.col("rate_source"))).drop("rate_source")
+
+
+def _copies(seed: Column) -> Column:
+    """How often the mix takes a document, by the ``rate`` of its source."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / F.lit(float(2**53))
+    whole = F.floor("rate")
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def seeded_rates(sizes: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """Add to each source the ``seed`` with which its documents come closest to its target."""
+    source = ["source", "source_size", "target", "rate"]
+    tried = F.sequence(F.lit(seed * SEEDS), F.lit(seed * SEEDS + SEEDS - 1))
+    return (_with_rates(sizes, rates).select("*", F.explode(tried).alias("seed"))
+            .groupBy(*source, "seed").agg(F.sum(F.col("size") * _copies(F.col("seed"))).alias("taken"))
+            .groupBy(*source).agg(F.min_by("seed", F.struct(F.abs(F.col("taken") - F.col("target")), "seed")).alias("seed")))
+
+
 def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0,
                 weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``doc_id`` and ``source``."""
+    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``doc_id`` and ``source``.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size`` of the same rows.
+    """
     rates = saved(source_rates(sizes, weights, max_repeats), "source-rates")
-    bytes_ = rates.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
-    if bytes_ <= BROADCAST_BYTES:
-        rates = F.broadcast(rates)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
-    whole = F.floor("rate")
-    rates = rates.withColumnRenamed("source", "rate_source")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("rate_source")))
-            .withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int"))
-            .drop("rate_source", "rate"))
+    chosen = saved(seeded_rates(sizes, rates, seed), "seeded-rates")
+    return _with_rates(docs, chosen).withColumn("copies", _copies(F.col("seed"))).drop("rate", "seed")
 
 
 def mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS,
         max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each document as often as the mix takes it."""
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
+    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
     taken = with_copies(packed, sizes, seed, weights, max_repeats)
     return (taken.where("copies > 0")
