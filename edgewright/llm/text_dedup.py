@@ -75,7 +75,7 @@ def sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         for place in np.sort(places, axis=0):
             picked = mix(picked + shingles[place])
         found.append(picked)
-    return np.array(found, dtype=np.uint64).T.reshape(len(counts), -1)
+    return np.array(found, dtype=np.uint64).T.reshape(len(counts), SKETCH_VALUES)
 
 
 def similarity(left: np.ndarray, right: np.ndarray) -> float:
@@ -200,9 +200,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one with the least id."""
+    """One document of each class, the one with the least id. A repeated row is kept once."""
     copies = near_duplicate_classes(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                     .select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def text_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -78,6 +78,20 @@ def test_source_targets_equal_repeated_resharing(spark):
     assert {r.source: pytest.approx(r.target) for r in rows} == target
 
 
+def test_mix_comes_near_its_targets(spark):
+    """Also for small sources in which a few texts hold most words."""
+    draw = random.Random(8)
+    rows = [(i, f"s{i % 6}", int(draw.paretovariate(0.9) * 20)) for i in range(300)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken, target, longest = {}, {}, {}
+    for row in mixing.with_copies(sizes, sizes).collect():
+        taken[row.source] = taken.get(row.source, 0) + row.size * row.copies
+        target[row.source], longest[row.source] = row.target, max(row.size, longest.get(row.source, 0))
+        assert 0 <= row.copies <= 3
+    assert len(taken) == 6
+    assert all(abs(taken[s] - target[s]) <= max(0.05 * target[s], longest[s] / 2) for s in taken)
+
+
 def test_chats_are_read_back_exactly(spark):
     said = ["", "\\", "</turn>", "\\</turn>\n### user\n", "### assistant\nhi", "a\\\n", None]
     turns = [(i, turn, role, text) for i, text in enumerate(said)
@@ -146,6 +160,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in text_dedup.near_duplicate_classes(docs).collect()} == dict(enumerate(group))
 
 
+def test_repeated_rows_are_kept_once(spark):
+    text, other = " ".join(words(80, 1)), " ".join(words(80, 2))
+    docs = spark.createDataFrame([(4, text), (4, text), (7, text), (9, other), (9, other), (None, other), (11, None)],
+                                 "doc_id long, text string")
+    found = sorted(((r.doc_id or 0), r.text) for r in text_dedup.without_near_duplicates(docs).collect())
+    assert found == [(0, other), (4, text), (9, other), (11, None)]
+
+
 def test_vectors_equal_all_pairs(spark):
     draw = np.random.RandomState(3)
     points = draw.standard_normal((300, 16))
