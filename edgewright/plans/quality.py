@@ -180,17 +180,18 @@ def missing_token_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return long.select("column_name", *[F.col(f"counts.{k}").alias(k) for k in kinds])
 
 
-# Relative standard deviation of the distinct-count sketch: estimates land within 5% of the
-# exact count with a wide margin.
-CARDINALITY_RSD = 0.01
+# Base-2 logarithm of the registers of a distinct-count sketch: estimates have a standard error of
+# 0.8%, so they land within 5% of the exact count with a wide margin.
+SKETCH_SIZE = 14
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct values per evidence-table column (HyperLogLog++ sketches)."""
+    """Approximate distinct values per evidence-table column (HyperLogLog sketches of the values' hashes)."""
     reference = tables.reference(spark, source_dir)
     columns = [c for c in reference.columns if c != "sentence"]
     row = reference.agg(F.count(F.lit(1)).alias("n_rows"), *[
-        F.approx_count_distinct(c, CARDINALITY_RSD).cast("double").alias(c) for c in columns])
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_SIZE))
+        .cast("double").alias(c) for c in columns])
     return row.unpivot(["n_rows"], columns, "column_name", "approx_distinct").select(
         "column_name", "approx_distinct", "n_rows")
 
