@@ -7,12 +7,13 @@ order. Texts that agree in a value are candidates. Two texts are linked if the s
 alignment matches in order make up at least ``SIMILARITY`` of all their different shingles. Classes
 are the connected components of the links.
 
-Large groups of copies stay cheap: equal texts are compared once, and in each group that agrees in a
-value all texts are compared with two leaders, chosen from the texts that agree with most others: the
-first of them by id, which is often the original, and a random one. Texts that this links to none are
-then compared in smaller groups, which agree in two values: with a central text, and all texts of the
-group with one of them. So the number of comparisons grows with the number of
-texts, not of pairs.
+Any two texts that agree in a value are either compared or known to be in one class. Groups of copies
+stay cheap: equal texts are compared once, and in each group that agrees in a value all texts are first
+compared with a leader, the one that agrees with most others. Those that it is similar to are in its
+class. Each of the rest is then compared with the whole group, which is cut into cells of bounded size
+for that. In a cell, the shingles that two texts share are counted for all pairs at once, and only
+pairs that share enough are aligned. The work thus grows with the size of a group times the number
+of its texts that are unlike its leader.
 
 Texts are equal if their words are, in lower case. A text without words is compared as it stands;
 NULL and empty texts are in no class but their own. Ids should be unique: rows that share one are
@@ -40,6 +41,9 @@ SKETCH_VALUES = 12
 PICKED = 2  # shingles in a sketch value
 # Texts are sifted by a hash of their id before they are shuffled: a broadcast of so many rows at most.
 SIEVE_ROWS = 4_000_000
+CELL_BYTES = 1_000_000  # of texts on either side of a cell
+TEXT_BYTES = 1_000  # what a text counts for besides its shingles
+_COLUMNS = 2048  # shingles counted at a time
 _SEEDS = mix(np.arange(1, 2 * SKETCH_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -149,15 +153,69 @@ def _linked(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     return pairs.join(own, "doc").join(other, "leader").mapInPandas(run, "doc long, leader long")
 
 
-def _with_leaders(groups: DataFrame, *orders: F.Column) -> DataFrame:
-    """Pairs of each document with the leaders of its groups (``value``).
+def shared_counts(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text at ``left`` shares with each at ``right``, or slightly more."""
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    _, column, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    owner, column = owner[times[column] > 1], column[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1
+    found = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, column[-1] + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        counts = np.bincount(owner[part] * _COLUMNS + column[part] - start, minlength=len(texts) * _COLUMNS)
+        counts = counts.reshape(len(texts), _COLUMNS).astype(np.float32)
+        found += counts[left] @ counts[right].T
+    return found
 
-    A group's leader has the highest place in an order; a NULL place cannot lead.
+
+def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the texts of a cell which ``asks`` with all similar ones which ``answers``.
+
+    Texts that are not ``open`` are in one class already. Pairs in one class are not aligned.
     """
-    leaders = groups.groupBy("value").agg(F.array_distinct(F.array_compact(F.array(
-        *(F.max_by("doc", order) for order in orders)))).alias("leaders"))
-    return (groups.join(leaders, "value").select("*", F.explode("leaders").alias("leader"))
-            .where("doc != leader"))
+    docs, is_open = cell["doc"].to_numpy(), cell["open"].to_numpy(bool)
+    left, right = np.flatnonzero(cell["asks"]), np.flatnonzero(cell["answers"])
+    found: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        texts = [np.frombuffer(text, np.uint32) for text in cell["shingles"]]
+        sizes = np.array([len(text) for text in texts])
+        least = SIMILARITY * (sizes[left][:, None] + sizes[right]) / (1 + SIMILARITY) - 1e-3
+        near = shared_counts(texts, left, right) >= least
+        near &= ~is_open[right] | (docs[right] > docs[left][:, None])  # two open texts ask each other
+        group = np.where(is_open, np.arange(len(docs)), -1)
+        for row in np.flatnonzero(near.any(axis=1)):
+            own, others = left[row], right[near[row]]
+            while len(others := others[group[others] != group[own]]):
+                other, others = others[0], others[1:]
+                if similarity(texts[own], texts[other]) >= SIMILARITY:
+                    found.append((docs[own], docs[other]))
+                    group[group == group[other]] = group[own]
+    return pd.DataFrame(found, columns=["doc", "leader"], dtype="int64")
+
+
+def _links_past_leaders(led: DataFrame, links: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Links between texts of a group (``value``) of which one or both are unlike its ``leader``."""
+    size = sequences.select(F.col("doc_id").alias("doc"), (F.octet_length("shingles") + TEXT_BYTES).alias("size"))
+    members = saved(led.where("doc != leader").join(links.distinct().withColumn("linked", F.lit(True)), ["doc", "leader"], "left")
+                    .join(size, "doc").select("value", "doc", F.isnull("linked").alias("open"), "size"), "members")
+    # Groups of the same texts are searched once.
+    same = [F.count("*").alias("texts"), F.bit_xor(F.xxhash64("doc")).alias("a"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("b")]
+    cells = (members.groupBy("value").agg(
+        *same, F.ceil(F.sum(F.when(F.col("open"), F.col("size"))) / CELL_BYTES).cast("int").alias("rows"),
+        F.ceil(F.sum("size") / CELL_BYTES).cast("int").alias("columns"))
+        .where("texts > 1 and rows > 0").groupBy("texts", "a", "b").agg(F.min_by(F.struct("value", "rows", "columns"), "value").alias("group"))
+        .select("group.*"))
+    dealt = (members.join(cells, "value")
+             .withColumn("row", F.when(F.col("open"), F.pmod(F.xxhash64("doc", F.lit(2)), "rows")))
+             .withColumn("column", F.pmod(F.xxhash64("doc", F.lit(3)), "columns"))
+             .withColumn("cell", F.explode(F.expr("""array_union(
+                 transform(sequence(0, rows - 1), r -> r * bigint(columns) + column),
+                 if(open, transform(sequence(0, columns - 1), c -> row * columns + c), array()))""")))
+             .select("value", "cell", "doc", "open", F.expr("open and cell div columns = row").alias("asks"),
+                     F.expr("cell % columns = column").alias("answers")))
+    return (dealt.join(sequences.withColumnRenamed("doc_id", "doc"), "doc").groupBy("value", "cell")
+            .applyInPandas(_cell_links, "doc long, leader long"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -169,27 +227,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = values.groupBy("value").agg(F.count("*").alias("others")).where("others > 1")
     groups = saved(values.join(shared, "value"), "groups")
     ranks = groups.groupBy("doc").agg(F.sum("others").alias("rank"))
-    random = F.xxhash64("value", "doc")
-    pairs = saved(_with_leaders(groups.join(ranks, "doc"), F.struct("rank", -F.col("doc")), F.struct("rank", random))
-                  .select("doc", "leader").distinct(), "pairs")
-    # Both rounds compare only texts that share a value with another.
+    leaders = groups.join(ranks, "doc").groupBy("value").agg(
+        F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("leader"))
+    led = saved(groups.join(leaders, "value").select("value", "doc", "leader"), "led-groups")
+    pairs = led.where("doc != leader").select("doc", "leader").distinct()
+    # Only texts that share a value with another are compared.
     candidates = ranks.select(F.col("doc").alias("doc_id"))
     sieve = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_ROWS))
     sifted = docs.select("doc_id", "text", sieve.alias("sieve")).join(
         F.broadcast(candidates.select(sieve.alias("sieve")).distinct()), "sieve", "left_semi")
     sequences = saved(_sequences(sifted.join(candidates, "doc_id", "left_semi")), "sequences")
     links = saved(_linked(pairs, sequences), "links")
-
-    linked = links.select("doc").union(links.select("leader")).distinct()
-    unlinked = pairs.select("doc").distinct().join(linked, "doc", "left_anti")
-    twos = F.array(*(F.xxhash64(F.lit(a), F.col("sketch")[a], F.lit(b), F.col("sketch")[b % SKETCH_VALUES])
-                     for a in range(SKETCH_VALUES) for b in range(a + 1, a + 4)))
-    finer = (distinct.join(ranks, "doc").join(unlinked.withColumn("alone", F.lit(True)), "doc", "left")
-             .select("doc", "rank", "alone", F.explode(twos).alias("value")))
-    more = saved(_with_leaders(finer, F.when(F.col("alone"), random)).select("doc", "leader")
-                 .union(_with_leaders(finer, F.struct("rank", random)).where("alone").select("doc", "leader"))
-                 .distinct().join(pairs, ["doc", "leader"], "left_anti"), "more-pairs")
-    links = links.union(saved(_linked(more, sequences), "more-links"))
+    links = links.union(saved(_links_past_leaders(led, links, sequences), "more-links"))
 
     classes = connected_components(links, "doc", "leader")
     members = distinct.select("digest", "doc").join(classes, F.col("doc") == F.col("node"), "left").select(

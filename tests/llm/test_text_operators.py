@@ -160,6 +160,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in text_dedup.near_duplicate_classes(docs).collect()} == dict(enumerate(group))
 
 
+def test_near_duplicates_are_linked_past_the_centre_of_their_family(spark):
+    """Texts unlike the centre, each like a text that is like it, and with a close copy of its own."""
+    draw, base = random.Random(6), words(200, 90)
+    texts = [base]
+    for branch in range(60):
+        places, text = draw.sample(range(5, 195, 10), 7), list(base)
+        for edit, place in enumerate(places):
+            text[place] = f"new{branch}"
+            if edit in (2, 5, 6):
+                texts.append(list(text))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in text_dedup.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_repeated_rows_are_kept_once(spark):
     text, other = " ".join(words(80, 1)), " ".join(words(80, 2))
     docs = spark.createDataFrame([(4, text), (4, text), (7, text), (9, other), (9, other), (None, other), (11, None)],
