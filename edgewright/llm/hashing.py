@@ -1,19 +1,45 @@
 """Vectorised hashing of words and word shingles for whole batches of texts.
 
-Words are runs of ASCII letters, digits and non-ASCII characters, in lower case. A batch is worked
-through in blocks of a few megabytes, so memory follows the longest text, not the batch.
+Words are runs of ASCII letters, digits and non-ASCII characters other than punctuation and spaces, in
+lower case. In scripts that are written without spaces, such as Chinese, Japanese and Thai, each
+character is a word, together with its marks. A batch is worked through in blocks of a few
+megabytes, so memory follows the longest text, not the batch.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 BLOCK_BYTES = 2_000_000
 _RADIX = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_BYTE_VALUES = np.random.RandomState(7).randint(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+_VALUES = np.random.RandomState(7).randint(0, 2**63, sys.maxunicode + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Thai and Lao, Burmese, Khmer, Tai scripts, kana, Han with its iteration marks, half-width kana.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
+             (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F),
+             (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x323AF))
+_GAP, _LETTER, _MARK, _ALONE, _ALONE_MARK = range(5)
+
+
+def _kinds() -> np.ndarray:
+    """What each character is to a word; ``_ALONE`` are those of scripts without spaces."""
+    kinds = np.full(sys.maxunicode + 1, _LETTER, dtype=np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] = _ALONE
+    for code in range(0x20000):  # no punctuation or space lies beyond
+        character = chr(code)
+        category = unicodedata.category(character)[0]
+        if code < 128 and not character.isalnum() or character.isspace() or code == 0x200B or category in "PZ":
+            kinds[code] = _GAP
+        elif category == "M":
+            kinds[code] = _ALONE_MARK if kinds[code] == _ALONE else _MARK
+    return kinds
+
+
+_KINDS = _kinds()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,21 +73,22 @@ def word_hashes(block: list[bytes], stem: int | None = None) -> tuple[np.ndarray
     """Hashes of all words of a block in order, and where each text's words begin.
 
     The second array has one more entry than the block: the total number of words. With ``stem``,
-    only so many leading bytes of a word count.
+    only so many leading characters of a word count.
     """
-    data = np.frombuffer(b"\n".join(block) + b"\n", dtype=np.uint8)
-    in_word = _IN_WORD[data]
-    edge = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    if in_word[0]:
-        edge = np.concatenate(([0], edge))
-    starts, ends = edge[0::2], edge[1::2]
+    texts = [text.decode("utf-8") for text in block]
+    data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), dtype=np.uint32)
+    kind = _KINDS[data]
+    before = np.concatenate(([_GAP], kind[:-1]))
+    begins = (kind != _GAP) & ((before == _GAP) | (kind == _ALONE) | (kind == _LETTER) & (before >= _ALONE))
+    starts = np.flatnonzero(begins)
+    ends = np.flatnonzero((before != _GAP) & (begins | (kind == _GAP)))
     if stem:
         ends = np.minimum(ends, starts + stem)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_RADIX, len(data)), out=sums[1:])
+    np.cumsum(_VALUES[data] * _powers(_RADIX, len(data)), out=sums[1:])
     inverse = _powers(pow(_RADIX, -1, 2**64), len(data))
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    text_ends = np.cumsum([len(text) + 1 for text in block])
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
     return hashes, np.concatenate(([0], np.searchsorted(starts, text_ends)))
 
 

@@ -29,7 +29,7 @@ from edgewright.llm.tables import held_out, read, saved
 
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that the model is fitted on
 MAX_STEMS = 20_000  # most significant stems kept
-STEM_BYTES = 5
+STEM_CHARACTERS = 5
 PRIOR_SHARE = 0.01  # weight of the prior, as a share of all counts
 SIGNIFICANT = 16.0  # least log-likelihood ratio of a toxic stem, about four standard errors
 # Least log-odds of a toxic stem. Frequent words run out of new words to follow, sooner in the larger
@@ -77,7 +77,7 @@ def segments(at: list[int], gains: list[float], loss: float) -> list[tuple[int,
 def passages(texts: list[str | None], model: Model) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
     """Number of words and all passages of each text."""
     for _, block in blocks(texts):
-        words, offsets = word_hashes(block, STEM_BYTES)
+        words, offsets = word_hashes(block, STEM_CHARACTERS)
         if len(model.stems):
             place = np.minimum(np.searchsorted(model.stems, words), len(model.stems) - 1)
             hits = np.flatnonzero(model.stems[place] == words)
@@ -162,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, block in blocks(list(batch["text"])):
-                words, offsets = word_hashes(block, STEM_BYTES)
+                words, offsets = word_hashes(block, STEM_CHARACTERS)
                 toxic = np.repeat(batch["toxic"].to_numpy()[first:first + len(block)] == 1, np.diff(offsets))
                 pairs = mix(words[1:] + mix(words[:-1]))
                 seen = pd.DataFrame({"stem": words[1:].view(np.int64), "pair": pairs.view(np.int64),

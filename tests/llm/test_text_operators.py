@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from edgewright.llm import (
     chat,
     fingerprints,
+    hashing,
     language,
     mixing,
     packing,
@@ -216,6 +217,24 @@ def test_segments_equal_a_recursive_search():
         assert len(found) == len(search(scores, 0))
 
 
+def test_words_of_every_script_are_told_apart():
+    def hashes(text, stem=None):
+        return hashing.word_hashes([text.encode()], stem)[0].tolist()
+
+    assert hashes("你好，世界。") == [hashes(c)[0] for c in "你好世界"]
+    assert hashes("«mot»—fin…") == hashes("mot fin")
+    assert len(hashes("ที่นี่")) == 2  # two Thai consonants with their marks
+    assert hashes("стена", 5) != hashes("стекло", 5)
+    assert hashes("стенами", 5) == hashes("стена", 5)
+
+    draw = random.Random(2)
+    text = [chr(draw.randrange(0x4E00, 0x9000)) for _ in range(300)]
+    shingles, offsets, _, _ = text_dedup.labelled_shingles(["".join(t).encode() for t in (text, [*text[:150], "x", *text[151:]])])
+    assert text_dedup.similarity(shingles[:offsets[1]], shingles[offsets[1]:]) >= text_dedup.SIMILARITY
+    model = toxicity.Model(np.array(hashes(text[200]), dtype=np.uint64), np.array([3.0]))
+    assert list(toxicity.passages(["".join(text)], model)) == [(300, [(200, 200, 3.0)])]
+
+
 def test_held_out_toxicity_and_language(spark, sf_medium):
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf_medium}/labels.parquet").collect()}
     rows = [r for r in toxicity.toxicity(spark, sf_medium).collect() if r.held_out and r.doc_id in truth]
