@@ -122,6 +122,17 @@ def test_shards_are_equal_gapless_and_repeatable(spark):
     assert sorted(rows) == sorted(sharding.shuffled(docs.repartition(5), 7, bucket_bytes=10_000).collect())
 
 
+def test_shard_buckets_stay_small_without_distinct_ids(spark):
+    docs = spark.range(6000).selectExpr("if(id < 1000, id, null) AS doc_id", "if(id < 3000, concat('text ', id), 'same') AS text")
+    results = []
+    for rows in (docs, docs.repartition(5)):
+        found = sharding.shuffled(rows, 7, bucket_bytes=20_000)
+        results.append(sorted(map(str, found.collect())))
+    assert results[0] == results[1] and len(results[0]) == 6000
+    sizes = sharding.scattered(docs, 21, 0, 20_000).groupBy("bucket").count().collect()
+    assert sum(r["count"] for r in sizes) == 6000 and max(r["count"] for r in sizes) < 3 * 6000 / 21
+
+
 def test_bucket_lengths_pad_least():
     lengths, counts = [1, 2, 5, 9, 10, 30], [7, 1, 4, 2, 9, 1]
     cost = lambda ends: sum(n * min(e for e in ends if e >= x) for x, n in zip(lengths, counts))
