@@ -6,7 +6,8 @@ sample of labelled texts. A text gets the language of the centroid with the high
 
 A text that is far from every centroid is rejected, and so is a text that is NULL or has no letter,
 whose language is ``und`` and whose score is 0. Short texts hold few trigrams, so the least cosine
-demanded grows with the number of trigrams. Without labelled texts everything is ``und``.
+demanded grows with the number of trigrams. How far is too far is measured on texts kept out of the
+fit: those of a taught language against those of a language that was left out. Without labelled texts everything is ``und``.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 600  # labelled texts that the centroids are fitted on, by hash of the id
 CENTROIDS = 4
 DIMENSIONS = 4096
-# Rejected is a cosine below FAR * n / (n + HALF) for a text of n trigrams.
-FAR, HALF = 0.12, 200
+# Rejected is a cosine below far * n / (n + HALF) for a text of n trigrams. FAR holds where only one
+# language is taught, so that none can be left out.
+FAR, HALF = 0.2, 200
+MOST_LOST = 0.005  # share of texts in a taught language that may be rejected
 
 
 @dataclass
@@ -34,6 +37,7 @@ class Centroids:
     languages: list[str]  # of each centroid
     weights: np.ndarray  # inverse document frequency by dimension
     vectors: np.ndarray  # one row a centroid
+    far: float = FAR
 
 
 def _letters(text: str) -> bool:
@@ -59,12 +63,8 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * weights)
 
 
-def fit(sample: list[tuple[str, str]], centroids: int = CENTROIDS, seed: int = 0) -> Centroids:
-    """Cluster labelled texts, given as (text, language), into centroids of each language."""
-    sample = sorted((language, text) for text, language in sample if _letters(text or ""))
-    counts = trigram_counts([text for _, text in sample])
-    labels = np.array([language for language, _ in sample], dtype=object)
-    weights = (np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
+def _cluster(counts: np.ndarray, labels: np.ndarray, centroids: int, seed: int) -> Centroids:
+    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     vectors, random, found, names = _weighted(counts, weights), np.random.RandomState(seed), [], []
     for language in sorted(set(labels)):
         own = vectors[labels == language]
@@ -78,6 +78,43 @@ def fit(sample: list[tuple[str, str]], centroids: int = CENTROIDS, seed: int = 0
     return Centroids(names, weights, np.concatenate(found) if found else np.zeros((0, DIMENSIONS)))
 
 
+def _nearness(counts: np.ndarray, model: Centroids) -> np.ndarray:
+    """Highest cosine of each text, made up for its length."""
+    grams = counts.sum(axis=1)
+    return (_weighted(counts, model.weights) @ model.vectors.T).max(axis=1) * (grams + HALF) / grams
+
+
+def least_nearness(counts: np.ndarray, labels: np.ndarray, centroids: int, seed: int) -> float:
+    """The limit that best parts texts of taught languages from those of a language left out.
+
+    It rejects no more than ``MOST_LOST`` of the former.
+    """
+    languages, held = sorted(set(labels)), np.arange(len(labels)) % 4 == 0
+    if len(set(labels[~held])) < 2:
+        return FAR
+    taught = np.sort(_nearness(counts[held], _cluster(counts[~held], labels[~held], centroids, seed)))
+    foreign = np.sort(np.concatenate([
+        _nearness(counts[held & (labels == language)],
+                  _cluster(counts[~held & (labels != language)], labels[~held & (labels != language)], centroids, seed))
+        for language in languages if (held & (labels == language)).any()]))
+    limits = np.unique(np.concatenate((taught, foreign)))
+    limits = np.concatenate((limits[:1], (limits[1:] + limits[:-1]) / 2))
+    limits = limits[np.searchsorted(taught, limits) <= MOST_LOST * len(taught)]
+    wrong = np.searchsorted(taught, limits) / len(taught) + 1 - np.searchsorted(foreign, limits) / len(foreign)
+    best = limits[wrong <= wrong.min() + 1e-9]
+    return float(best[len(best) // 2])
+
+
+def fit(sample: list[tuple[str, str]], centroids: int = CENTROIDS, seed: int = 0) -> Centroids:
+    """Cluster labelled texts, given as (text, language), into centroids of each language."""
+    sample = sorted((language, text) for text, language in sample if _letters(text or ""))
+    counts = trigram_counts([text for _, text in sample])
+    labels = np.array([language for language, _ in sample], dtype=object)
+    model = _cluster(counts, labels, centroids, seed)
+    model.far = least_nearness(counts, labels, centroids, seed)
+    return model
+
+
 def predict(texts: list[str | None], model: Centroids) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, cosine and whether the text is accepted, for each text."""
     languages, scores, accepted = [], np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
@@ -92,7 +129,7 @@ def predict(texts: list[str | None], model: Centroids) -> tuple[list[str], np.nd
             best, grams = int(near[row].argmax()), counts[row].sum()
             languages.append(model.languages[best])
             scores[start + row] = min(1.0, max(0.0, float(near[row, best])))
-            accepted[start + row] = near[row, best] >= FAR * grams / (grams + HALF)
+            accepted[start + row] = near[row, best] >= model.far * grams / (grams + HALF)
     return languages, scores, accepted
 
 

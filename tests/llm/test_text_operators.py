@@ -255,6 +255,18 @@ def test_held_out_toxicity_and_language(spark, sf_medium):
     assert sum(r.lang_pred == spoken[r.doc_id] for r in rows) >= 0.95 * len(rows)
 
 
+def test_texts_in_an_untaught_language_are_rejected():
+    """Made-up languages that have a third of their words in common."""
+    draw, common = random.Random(4), words(40, 70)
+    stock = {name: [*common, *words(80, 71 + at)] for at, name in enumerate(["a", "b", "c", "untaught"])}
+    texts = {name: [" ".join(draw.choices(own, k=150)) for _ in range(60)] for name, own in stock.items()}
+    model = language.fit([(text, name) for name in "abc" for text in texts[name][:40]])
+    for name in "abc":
+        found, _, accepted = language.predict(texts[name][40:], model)
+        assert accepted.all() and set(found) == {name}
+    assert not language.predict(texts["untaught"], model)[2].any()
+
+
 def test_urls_are_judged_by_the_entries_of_their_day(spark):
     entries = spark.createDataFrame([
         ("l", "Bad.example", "block", "2020-01-10"), ("l", "bad.example", "remove", "2020-02-01"),
