@@ -8,8 +8,9 @@ an empty field there reads back as ''.
 
 Writers produce a new folder of part files, one per task, and Spark commits the folder as a
 whole; they never replace an existing folder.
-Readers of the quoted dialect use Spark's multi-line CSV reader, which splits work by file: read
-large stages from Parquet, and keep text for interchange.
+Readers of the quoted dialect use Spark's multi-line CSV reader, which splits work by file. If a file is
+too large for one task, records are cut first (:mod:`edgewright.sources.records`) and then parsed, both by
+many tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import types as T
 
 from edgewright.functions import members_text
 from edgewright.schemas import RAW_FILES
+from edgewright.sources.records import has_larger_file, read_records
 
 PIPE = "|"
+LARGE_FILE_BYTES = 256 * 1024 * 1024  # files up to this size are read by one task
 
 _WRITE_OPTIONS = {
     "sep": PIPE, "quote": '"', "escape": '"', "escapeQuotes": "true", "quoteAll": "false",
@@ -40,6 +43,15 @@ _READ_OPTIONS = {
 }
 
 
+def _read_quoted(spark: SparkSession, path: str, schema: T.StructType, large_file_bytes: int, **options: str) -> DataFrame:
+    """Rows of the quoted dialect, whatever the size of its files."""
+    options = {**_READ_OPTIONS, **options}
+    if not has_larger_file(spark, path, large_file_bytes):
+        return spark.read.schema(schema).options(**options).csv(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return read_records(spark, path).select(F.from_csv("record", columns, options).alias("row")).select("row.*")
+
+
 def _text_arrays(df: DataFrame) -> DataFrame:
     """Array columns as '[a, b]' text, the way the extract files write member lists."""
     return df.select(*[
@@ -58,7 +70,8 @@ def write_pipe_text(df: DataFrame, path: str, header: bool = False) -> None:
     _text_arrays(df).write.mode("errorifexists").options(**options).csv(path)
 
 
-def read_pipe_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_pipe_text(spark: SparkSession, path: str, schema: T.StructType,
+                   large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Read the quoted dialect with a declared schema; empty fields read as NULL.
 
     Array columns of the schema are read as their '[a, b]' text and parsed back to arrays.
@@ -67,7 +80,7 @@ def read_pipe_text(spark: SparkSession, path: str, schema: T.StructType) -> Data
         T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.ArrayType) else f
         for f in schema.fields
     ])
-    df = spark.read.schema(text_schema).options(**_READ_OPTIONS).csv(path)
+    df = _read_quoted(spark, path, text_schema, large_file_bytes)
     return df.select(*[_parse_members(f) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
                        for f in schema.fields])
 
@@ -84,7 +97,7 @@ def _parse_members(field: T.StructField):
 
 def read_import_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read import data files; they hold no NULLs, so an empty text field is ''."""
-    df = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    df = _read_quoted(spark, path, schema, LARGE_FILE_BYTES)
     return df.select(*[
         F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
@@ -138,7 +151,7 @@ CORRUPT_RECORD = "_corrupt_record"
 FOURTH_FIELD = "_fourth"
 
 
-def read_quoted_nodes(spark: SparkSession, path: str) -> DataFrame:
+def read_quoted_nodes(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """A node file read with '"' as the quote character, as a quote-aware tool would read it.
 
     An unclosed quote makes a name swallow the lines after it. Every record keeps its raw text in
@@ -147,5 +160,4 @@ def read_quoted_nodes(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = T.StructType([T.StructField(c, T.StringType())
                            for c in ("id", "name", "label", FOURTH_FIELD, CORRUPT_RECORD)])
-    options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return _read_quoted(spark, path, schema, large_file_bytes, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD)
