@@ -114,6 +114,16 @@ def edge_rejects_of_joined(joined: DataFrame) -> DataFrame:
                          F.explode(reasons).alias("reason"))
 
 
+def marked_edge(marker: str = MISSING_MARKER, missing_texts: tuple[str, ...] = MISSING_TEXTS) -> list[Column]:
+    """The 17 edge columns with missing counts as 0 and missing texts as ``marker``."""
+    return [
+        F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "ref_count"
+        else mark_missing(c, marker, missing_texts).alias(c) if c in _TEXT_EDGE_COLUMNS
+        else F.col(c)
+        for c in EDGE_COLUMNS
+    ]
+
+
 def merge_edges(*edge_sets: DataFrame, marker: str = MISSING_MARKER,
                 missing_texts: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """One relationship set of 17 columns: union, missing markers, exact dedup, uppercase type.
@@ -127,13 +137,7 @@ def merge_edges(*edge_sets: DataFrame, marker: str = MISSING_MARKER,
     union = edge_sets[0].select(*[c for c in EDGE_COLUMNS if c in edge_sets[0].columns])
     for edges in edge_sets[1:]:
         union = union.unionByName(edges, allowMissingColumns=True)
-    marked = union.select(*[
-        F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "ref_count"
-        else mark_missing(c, marker, missing_texts).alias(c) if c in _TEXT_EDGE_COLUMNS
-        else F.col(c)
-        for c in EDGE_COLUMNS
-    ])
-    return marked.dropDuplicates().withColumn("type", F.upper("type")).select(*EDGE_COLUMNS)
+    return union.select(*marked_edge(marker, missing_texts)).dropDuplicates().withColumn("type", F.upper("type")).select(*EDGE_COLUMNS)
 
 
 def clean_nodes(nodes: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ def parsed_file(lines: DataFrame, file: str) -> DataFrame:
     return P.good_rows(annotated_file(lines, file), LAYOUTS[file])
 
 
-def annotated_files(lines: DataFrame) -> DataFrame:
+def annotated_files(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """All raw lines in one pass, typed by their file's layout, with a reject ``reason``."""
-    return P.annotate_files(lines, LAYOUTS)
+    return P.annotate_files(lines, LAYOUTS, keep_blank)
 
 
 def parse_rejects(lines: DataFrame) -> DataFrame:

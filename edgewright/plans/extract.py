@@ -179,13 +179,13 @@ SELECT c.*, e.* EXCLUDE (id) FROM kg_control c JOIN ({EVIDENCE_ROLLUP_SQL}) e ON
 EXTRACT_DIRECTED_SQL = f"""
 SELECT id AS msrc_id, inkey[1] AS start_id, controltype AS type, effect, mechanism,
        num_refs AS ref_count, outkey[1] AS end_id, id AS id2, {', '.join(CONTEXT_COLUMNS)}, nct_id, phase
-FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE NOT (inkey[1] IS NULL OR outkey[1] IS NULL)
+FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE inkey[1] IS NOT NULL AND outkey[1] IS NOT NULL
 """
 
 EXTRACT_UNDIRECTED_SQL = f"""
 SELECT id AS msrc_id, NULL::BIGINT AS start_id, inoutkey, controltype AS type, relationship, effect,
        mechanism, num_refs AS ref_count, NULL::BIGINT AS end_id, id AS id2, {', '.join(CONTEXT_COLUMNS)}
-FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE coalesce(inkey[1], outkey[1]) IS NULL
+FROM ({RELATIONS_WITH_EVIDENCE_SQL}) WHERE inkey[1] IS NULL AND outkey[1] IS NULL
 """
 
 ENDPOINT_PAIRS_SQL = """

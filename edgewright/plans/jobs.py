@@ -18,7 +18,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewright.functions import drop_trailing_cr
 from edgewright.operators import clean as C
 from edgewright.operators import endpoints as E
 from edgewright.operators import extract as X
@@ -27,7 +26,6 @@ from edgewright.operators.repair import repair_nodes
 from edgewright.plans import extract as P
 from edgewright.schemas import (
     EDGE_SCHEMA,
-    EXTRACT_LINES_SCHEMA,
     NODE_HEADER,
     RAW_ATTRIBUTE_SCHEMA,
     RAW_DIRECTED_SCHEMA,
@@ -40,6 +38,7 @@ from edgewright.session import run_folder
 from edgewright.sources import delimited as D
 from edgewright.sources import stages as S
 from edgewright.sources import tables
+from edgewright.sources.extract_text import BLANK_LINE, NULL_LINE
 
 
 CLEAN_NODE_SCHEMA = RAW_NODE_SCHEMA
@@ -111,58 +110,46 @@ def extract_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest job
 
-def _with_outcome(lines: DataFrame) -> DataFrame:
-    return R.annotated_files(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("rows")).otherwise(F.lit("rejects")))
-
-
-def _ingest(spark: SparkSession, lines: DataFrame, run: str) -> None:
-    S.save_stage(_with_outcome(lines), f"{run}/typed", partition_by=["file", "outcome"])
+def _ingest(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
+    """Parse and save all lines in one pass, each with its ``outcome``; returns what was saved."""
+    outcome = (F.when(F.col("reason").isNull(), F.lit("rows")).when(F.col("reason") == BLANK_LINE, F.lit("blank"))
+               .when(F.col("reason") == NULL_LINE, F.lit("null")).otherwise(F.lit("rejects")))
+    typed = R.annotated_files(lines, keep_blank=True).withColumn("outcome", outcome)
+    S.save_stage(typed, f"{run}/typed", partition_by=["file", "outcome"])
+    # A stage without rows has no files to infer the columns from.
+    return S.load_stage(spark, f"{run}/typed", typed.schema)
 
 
 def ingest_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Validate every raw line, save typed rows and the quarantine per file, report counts.
 
     All lines are parsed in one pass and saved once in a new run folder, partitioned by ``file``
-    and by ``outcome``: 'rows' holds the typed rows, 'rejects' the quarantine with its reason.
+    and by ``outcome``: 'rows' holds the typed rows, 'rejects' the quarantine with its reason, and
+    'blank' the lines without text, which are only counted.
     """
     run = S.new_run(out_dir)
-    _ingest(spark, lines, run)
+    typed = _ingest(spark, lines, run)
     S.publish(spark, run)
-    return ingest_counts(spark, lines, run)
-
-
-def _typed_stage(spark: SparkSession, run: str) -> DataFrame:
-    # A stage without rows has no files to infer the columns from.
-    schema = _with_outcome(spark.createDataFrame([], EXTRACT_LINES_SCHEMA)).schema
-    return S.load_stage(spark, f"{run}/typed", schema)
+    return ingest_counts(typed)
 
 
-def typed_rows(spark: SparkSession, run: str, file: str) -> DataFrame:
-    """Saved typed rows of one raw file in an ingest run folder."""
-    stage = _typed_stage(spark, run)
-    return stage.filter((F.col("file") == file) & (F.col("outcome") == "rows")).select(
+def typed_rows(typed: DataFrame, file: str) -> DataFrame:
+    """Typed rows of one raw file among the saved lines."""
+    return typed.filter((F.col("file") == file) & (F.col("outcome") == "rows")).select(
         "line_no", *R.LAYOUTS[file].names)
 
 
-def quarantine(spark: SparkSession, run: str) -> DataFrame:
-    """Saved rejected lines of all raw files in an ingest run folder, with the reason."""
-    return _typed_stage(spark, run).filter(F.col("outcome") == "rejects").select(
-        "line_no", "file", "reason")
+def quarantine(typed: DataFrame) -> DataFrame:
+    """Rejected lines of all raw files among the saved ones, with the reason."""
+    return typed.filter(F.col("outcome") == "rejects").select("line_no", "file", "reason")
 
 
-def ingest_counts(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
-    """Per file: lines, blank lines, rejected lines and typed rows."""
-    per_file = lines.groupBy("file").agg(
+def ingest_counts(typed: DataFrame) -> DataFrame:
+    """Per file: lines, blank lines, rejected lines and typed rows. Only folder names are read."""
+    return typed.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(drop_trailing_cr("line") == "").alias("n_blank"))
-    outcomes = _typed_stage(spark, run).groupBy("file").agg(
-        F.count_if(F.col("outcome") == "rejects").alias("n_rejected"),
-        F.count_if(F.col("outcome") == "rows").alias("n_rows"))
-    return per_file.join(outcomes, "file", "left").select(
-        "file", "n_lines", "n_blank",
-        F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"),
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+        *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in (
+            ("n_blank", "blank"), ("n_rejected", "rejects"), ("n_rows", "rows"))))
 
 
 def raw_extract_ingest_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,10 +167,10 @@ def preprocess(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
     with their header files, all in a new run folder published at the end.
     """
     run = S.new_run(out_dir)
-    _ingest(spark, lines, run)
-    rows = {f: typed_rows(spark, run, f) for f in RAW_FILES}
+    typed = _ingest(spark, lines, run)
+    rows = {f: typed_rows(typed, f) for f in RAW_FILES}
     unusable = R.unusable_edge_rows(rows)
-    S.save_stage(quarantine(spark, run).unionByName(unusable), f"{run}/quarantine")
+    S.save_stage(quarantine(typed).unionByName(unusable), f"{run}/quarantine")
     S.save_stage(R.raw_merged_edges(rows), f"{run}/_stages/relationships")
     S.save_stage(R.raw_nodes(rows).select("id", "name", "label"), f"{run}/_stages/nodes")
     edges = S.load_stage(spark, f"{run}/_stages/relationships", EDGE_SCHEMA)

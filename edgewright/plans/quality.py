@@ -38,22 +38,22 @@ from edgewright.sources import tables
 def type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Edges per type in each cleaned edge set and in the merged set, most frequent first.
 
-    Both counts come from one aggregation of the edge sets over all their columns, so the
-    optimizer cannot prune the two branches apart: the evidence is scanned and rolled up once.
-    Hashing the attribute edges by relation id, as the roll-up join hashes the others, lets that
-    aggregation and the merge dedup run without shuffling the edges.
+    An edge of the merged set is a group of equal rows, which share their relation id, so a group is
+    small. Each group lists the sets and types that its rows came from and adds itself as a merged
+    edge. Thus one aggregation serves both counts, and the evidence is rolled up once. Hashing the
+    attribute edges by relation id, as the roll-up join hashes the others, saves a shuffle of the edges.
     """
     control = tables.control(spark, source_dir)
     reference = tables.reference(spark, source_dir)
     attribute = (C.attribute_edges(X.extract_attribute(control))
                  .withColumn(G.EDGE_SET, F.lit("attribute")).repartition("msrc_id"))
     sets = G.evidence_edges(control, reference).unionByName(attribute, allowMissingColumns=True)
-    grouped = sets.groupBy(*EDGE_COLUMNS, G.EDGE_SET).agg(F.count(F.lit(1)).alias("_rows"))
-    per_set = (grouped.filter(F.col("type").isNotNull()).groupBy(G.EDGE_SET, "type")
-               .agg(F.sum("_rows").cast("long").alias("n")))
-    merged = (C.merge_edges(grouped.drop(G.EDGE_SET, "_rows")).groupBy("type")
-              .agg(F.count(F.lit(1)).alias("n")).select(F.lit("merged").alias(G.EDGE_SET), "*"))
-    return per_set.unionByName(merged).orderBy(F.desc("n"), "type", G.EDGE_SET)
+    merged = (sets.select(F.struct(G.EDGE_SET, "type").alias("origin"), *C.marked_edge())
+              .groupBy(*EDGE_COLUMNS).agg(F.collect_list("origin").alias("origins")))
+    as_merged = F.struct(F.lit("merged").alias(G.EDGE_SET), F.upper("type").alias("type"))
+    return (merged.select(F.explode(F.concat("origins", F.array(as_merged))).alias("edge")).select("edge.*")
+            .filter(F.col("type").isNotNull()).groupBy(G.EDGE_SET, "type").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), "type", G.EDGE_SET))
 
 
 def organ_counts(spark: SparkSession, source_dir: str) -> DataFrame:

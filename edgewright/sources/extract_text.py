@@ -68,16 +68,19 @@ def _cut(text: Column, quoted: bool) -> Column:
     return F.split(text, r"\|", -1)
 
 
+def _texts(lines: DataFrame) -> DataFrame:
+    return lines.select("line_no", "file", drop_trailing_cr("line").alias("_text"))
+
+
 def _non_blank(lines: DataFrame) -> DataFrame:
-    text = drop_trailing_cr("line")
-    return lines.select("line_no", "file", text.alias("_text")).filter(F.col("_text") != "")
+    return _texts(lines).filter(F.col("_text") != "")
 
 
-def _cut_once(stage: DataFrame, values: Column) -> DataFrame:
+def _cut_once(stage: DataFrame, values: Column, *kept: Column) -> DataFrame:
     # The fields are cut once per line. Emitting them from a generator keeps a later filter on
     # the reject reason from being pushed below this step, which would inline the extraction
     # into every reference to a field and repeat it dozens of times per line.
-    return stage.select("line_no", "file", F.explode(F.array(values)).alias("_values"))
+    return stage.select("line_no", "file", *kept, F.explode(F.array(values)).alias("_values"))
 
 
 def _value(i: int) -> Column:
@@ -126,14 +129,16 @@ def annotate(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 UNKNOWN_FILE = "unknown_file"
+BLANK_LINE = "blank_line"
+NULL_LINE = "null_line"
 
 
-def annotate_files(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+def annotate_files(lines: DataFrame, layouts: dict[str, Layout], keep_blank: bool = False) -> DataFrame:
     """Lines of several files in one pass, each typed by the layout of its ``file``.
 
     The result has every field name of every layout (NULL where a file's layout lacks it) and
     ``reason``; lines of a file without a layout are rejected as 'unknown_file'. One scan of the
-    lines serves all files.
+    lines serves all files. With ``keep_blank``, lines without text stay, as 'blank_line' or 'null_line'.
     """
     file = F.col("file")
     text = F.col("_text")
@@ -141,15 +146,16 @@ def annotate_files(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     unquoted = [f for f, layout in layouts.items() if not layout.quoted]
     values = (F.when(file.isin(*unquoted), _cut(text, False))
               .when(file.isin(*quoted), _cut(text, True)))
-    stage = _cut_once(_non_blank(lines), values)
+    empty = F.when(text == "", F.lit(BLANK_LINE)).when(text.isNull(), F.lit(NULL_LINE))
+    stage = _cut_once(_texts(lines) if keep_blank else _non_blank(lines), values, empty.alias("_empty"))
     columns: dict[str, Column] = {}
     for name, layout in layouts.items():
         for column, value in _typed_fields(layout).items():
             previous = columns.get(column)
             columns[column] = (F.when(file == name, value) if previous is None
                                else previous.when(file == name, value))
-    stage = stage.select("line_no", "file", "_values", *[c.alias(n) for n, c in columns.items()])
-    reason = F.when(~file.isin(*layouts), F.lit(UNKNOWN_FILE))
+    stage = stage.select("line_no", "file", "_empty", "_values", *[c.alias(n) for n, c in columns.items()])
+    reason = F.when(F.col("_empty").isNotNull(), F.col("_empty")).when(~file.isin(*layouts), F.lit(UNKNOWN_FILE))
     for name, layout in layouts.items():
         reason = reason.when(file == name, _reason(layout))
     return stage.select("line_no", "file", *columns, reason.alias("reason"))
