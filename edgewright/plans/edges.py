@@ -53,12 +53,14 @@ def clean_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loadable_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged edges whose endpoints both exist as cleaned node ids."""
-    return E.loadable_edges(merged_edges(spark, source_dir), clean_nodes(spark, source_dir))
+    return E.loadable_edges(merged_edges(spark, source_dir), clean_nodes(spark, source_dir),
+                            E.possible_endpoints(tables.control(spark, source_dir)))
 
 
 def dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged edges with a missing start or end node, and which side is missing."""
-    return E.dangling_edges(merged_edges(spark, source_dir), clean_nodes(spark, source_dir))
+    return E.dangling_edges(merged_edges(spark, source_dir), clean_nodes(spark, source_dir),
+                            E.possible_endpoints(tables.control(spark, source_dir)))
 
 
 def duplicate_node_ids(spark: SparkSession, source_dir: str) -> DataFrame:

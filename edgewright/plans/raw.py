@@ -71,7 +71,8 @@ def bundle_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def bundle_dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preprocessed relationship rows whose start or end is missing from the raw node file."""
     rows = R.parsed_files(_lines(spark, source_dir))
-    return E.dangling_edges(R.raw_merged_edges(rows), R.raw_nodes(rows))
+    directed, undirected, attribute = map(E.endpoint_ids, R.raw_edge_sets(rows))
+    return E.dangling_edges(R.raw_merged_edges(rows), R.raw_nodes(rows), directed.union(undirected).union(attribute))
 
 
 def case_collision_edges(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,11 +63,21 @@ def test_hub_endpoint_partition_is_split(spark):
             .alias("start_id"),
             (F.col("id") % 500).alias("end_id"))
         nodes = spark.range(2000).select("id", F.lit("x").alias("name"), F.lit("L").alias("label"))
-        df = E.dangling_edges(edges, nodes)
-        assert df.count() == 0
+        # Nodes above 300 are missing, and more of them than are broadcast.
+        df = E.dangling_edges(edges, nodes.where("id < 300"), broadcast_ids=10)
+        assert df.count() == edges.where("start_id >= 300 or end_id >= 300").count()
         df.collect()
         final = _plan(df).split("== Initial Plan ==")[0]
         assert "SortMergeJoin(skew=true)" in final
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_endpoint_check_shuffles_no_wide_rows(spark, sf_medium):
+    def shuffles(df):
+        df.collect()
+        return _plan(df).split("== Initial Plan ==")[0].count("Exchange hashpartitioning")
+
+    merged = edges.merged_edges(spark, sf_medium)
+    assert shuffles(edges.loadable_edges(spark, sf_medium)) == shuffles(merged)
