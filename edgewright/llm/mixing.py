@@ -3,12 +3,12 @@
 Each source gets a share of the total size by weight, limited to a multiple of its own size; what
 is cut off goes to the other sources by weight. The ratio of target to size is a source's rate.
 Every document is emitted floor(rate) times, plus once more with a probability equal to the
-fraction, decided by a seeded hash of its id, so that reruns agree. A few long documents could take a
+fraction, decided by a seeded hash of its id and text, so that reruns agree. A few long documents could take a
 small source far from its target, so several seeds are tried and each source uses the one that comes
 closest.
 
-Sources are weighted in code point order with the NULL source last. A NULL text has size 0. Rows
-that share an id are decided alike. An empty table gives an empty mix.
+Sources are weighted in code point order with the NULL source last. A NULL text has size 0. Ids may be
+NULL or shared; only rows with the same id and text are decided alike. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -62,25 +62,24 @@ def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _copies(seed: Column) -> Column:
     """How often the mix takes a document, by the ``rate`` of its source."""
-    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / F.lit(float(2**53))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "document"), 11) / F.lit(float(2**53))
     whole = F.floor("rate")
     return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
 
 
 def seeded_rates(sizes: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add to each source the ``seed`` with which its documents come closest to its target."""
-    source = ["source", "source_size", "target", "rate"]
-    tried = F.sequence(F.lit(seed * SEEDS), F.lit(seed * SEEDS + SEEDS - 1))
-    return (_with_rates(sizes, rates).select("*", F.explode(tried).alias("seed"))
-            .groupBy(*source, "seed").agg(F.sum(F.col("size") * _copies(F.col("seed"))).alias("taken"))
-            .groupBy(*source).agg(F.min_by("seed", F.struct(F.abs(F.col("taken") - F.col("target")), "seed")).alias("seed")))
+    tried = range(seed * SEEDS, seed * SEEDS + SEEDS)
+    missed = [F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(one))) - F.col("target")), F.lit(one).alias("seed")) for one in tried]
+    return (_with_rates(sizes, rates).groupBy("source", "source_size", "target", "rate")
+            .agg(F.array_min(F.array(*missed))["seed"].alias("seed")))
 
 
 def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0,
                 weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``doc_id`` and ``source``.
+    """Add ``source_size``, ``target`` and ``copies`` to rows that have ``document`` and ``source``.
 
-    ``sizes`` has ``doc_id``, ``source`` and ``size`` of the same rows.
+    ``sizes`` has ``document``, ``source`` and ``size`` of the same rows. ``document`` tells documents apart.
     """
     rates = saved(source_rates(sizes, weights, max_repeats), "source-rates")
     chosen = saved(seeded_rates(sizes, rates, seed), "seeded-rates")
@@ -90,8 +89,9 @@ def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0,
 def mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS,
         max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each document as often as the mix takes it."""
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    document = F.xxhash64("doc_id", "text").alias("document")
+    sizes = saved(docs.select(document, "source", word_count(F.col("text")).alias("size")), "sizes")
+    packed = docs.select(document, "source", F.struct(*docs.columns).alias("row"))
     taken = with_copies(packed, sizes, seed, weights, max_repeats)
     return (taken.where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
@@ -101,7 +101,8 @@ def mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS,
 def mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document of the corpus, how many words the mix takes from it."""
     docs = read(spark, corpus_dir, "documents")
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = saved(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), "source",
+                              word_count(F.col("text")).alias("size")), "sizes")
     return with_copies(sizes, sizes).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")

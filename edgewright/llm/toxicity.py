@@ -1,9 +1,10 @@
 """Toxic passages as maximum-scoring segments of word scores.
 
-Word stems get the log-odds of toxic against other texts, smoothed by a Dirichlet prior in
-proportion to their overall frequency. What is counted is the distinct words that a stem follows, so
-copies of a text count once. Stems that are significantly toxic score their log-odds, all others a
-small loss. A linear scan finds every maximal segment of a text, each of which is a
+Words get the log-odds of toxic against other texts, smoothed by a Dirichlet prior. What is counted is
+the distinct words that a word follows, so copies of a text count once. Forms of a rare word are seldom
+seen themselves, so the prior of a word comes from all words that begin alike: a new form of a toxic word scores
+like its stem, while a harmless word that merely begins like one is told apart by its own counts. Toxic
+words score their log-odds, all others a small loss. A linear scan finds every maximal segment of a text, each of which is a
 passage. How high a segment scores in harmless text of the same length follows an extreme-value
 distribution, fitted on the harmless labelled texts; what a text's passages exceed it by is turned
 into a probability by logistic regression.
@@ -24,15 +25,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewright.llm.hashing import blocks, mix, word_hashes
+from edgewright.llm.hashing import blocks, word_hashes
 from edgewright.llm.tables import held_out, read, saved
 
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that the model is fitted on
-MAX_STEMS = 20_000  # most significant stems kept
 STEM_CHARACTERS = 5
+STEM_COUNTS = 4.0  # weight of the stem in the odds of a word, in counts
 PRIOR_SHARE = 0.01  # weight of the prior, as a share of all counts
-SIGNIFICANT = 16.0  # least log-likelihood ratio of a toxic stem, about four standard errors
-# Least log-odds of a toxic stem. Frequent words run out of new words to follow, sooner in the larger
+SIGNIFICANT = 16.0  # least log-likelihood ratio of a toxic word, about four standard errors
+# Least log-odds of a toxic word. Frequent words run out of new words to follow, sooner in the larger
 # class, which alone gives them log-odds of up to 1.
 LEAST_ODDS = 1.5
 LOSS = 0.5  # what a word of no significance costs a segment
@@ -41,14 +42,19 @@ THRESHOLD = 0.3  # texts that score at least this are toxic
 
 @dataclass
 class Model:
-    stems: np.ndarray  # sorted hashes
-    odds: np.ndarray  # score of each
+    words: np.ndarray  # sorted hashes of known words, and the score of each
+    odds: np.ndarray
+    stems: np.ndarray  # the same for stems, which count for all other words
+    stem_odds: np.ndarray
     decay: float = 1.0  # lambda and K of the extreme-value distribution
     rate: float = 1.0
     slope: float = 0.0
     offset: float = -30.0
 
 
+NO_MODEL = Model(*(np.zeros(0, dtype=kind) for kind in (np.uint64, float, np.uint64, float)))
+
+
 def segments(at: list[int], gains: list[float], loss: float) -> list[tuple[int, int, float]]:
     """All maximal segments as (first word, last word, score), for words with a gain at ``at``.
 
@@ -74,17 +80,24 @@ def segments(at: list[int], gains: list[float], loss: float) -> list[tuple[int,
     return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
+def _looked_up(hashes: np.ndarray, known: np.ndarray, odds: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """Odds of the known hashes, from a sorted table."""
+    if not len(known):
+        return otherwise
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[place] == hashes, odds[place], otherwise)
+
+
 def passages(texts: list[str | None], model: Model) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
     """Number of words and all passages of each text."""
     for _, block in blocks(texts):
-        words, offsets = word_hashes(block, STEM_CHARACTERS)
+        words, offsets = word_hashes(block)
+        gains = np.zeros(len(words))
         if len(model.stems):
-            place = np.minimum(np.searchsorted(model.stems, words), len(model.stems) - 1)
-            hits = np.flatnonzero(model.stems[place] == words)
-            gains = model.odds[place[hits]]
-        else:
-            hits, gains = np.zeros(0, dtype=int), np.zeros(0)
-        cuts = np.searchsorted(hits, offsets)
+            gains = _looked_up(word_hashes(block, STEM_CHARACTERS)[0], model.stems, model.stem_odds, gains)
+        gains = _looked_up(words, model.words, model.odds, gains)
+        hits = np.flatnonzero(gains)
+        gains, cuts = gains[hits], np.searchsorted(hits, offsets)
         for row in range(len(block)):
             own = slice(cuts[row], cuts[row + 1])
             yield (int(offsets[row + 1] - offsets[row]),
@@ -103,25 +116,50 @@ def score(texts: list[str | None], model: Model) -> list[float]:
             for words, found in passages(texts, model)]
 
 
-def stem_odds(counts: pd.DataFrame, toxic_total: float, other_total: float) -> Model:
-    """Significantly toxic stems, from the number of times each occurs in either class."""
-    toxic, other = counts["toxic"].to_numpy(float), counts["other"].to_numpy(float)
+def toxic_odds(counts: DataFrame, toxic_total: int, other_total: int) -> DataFrame:
+    """Add the ``chance`` that a use of a word or stem is toxic, its ``odds``, and if these are ``significant``."""
     share = toxic_total / (toxic_total + other_total)
-    ratio = 2 * (toxic * np.log(np.maximum(toxic, 1e-9) / ((toxic + other) * share))
-                 + other * np.log(np.maximum(other, 1e-9) / ((toxic + other) * (1 - share))))
-    odds = (np.log((toxic + PRIOR_SHARE * (toxic + other) * share) / toxic_total)
-            - np.log((other + PRIOR_SHARE * (toxic + other) * (1 - share)) / other_total))
-    keep = np.argsort(-ratio, kind="stable")[:MAX_STEMS]
-    keep = keep[(ratio[keep] > SIGNIFICANT) & (odds[keep] > LEAST_ODDS)]
-    stems = counts["stem"].to_numpy(np.int64).view(np.uint64)[keep]
-    order = np.argsort(stems)
-    return Model(stems[order], odds[keep][order])
+    toxic, other, both = F.col("toxic"), F.col("other"), F.col("toxic") + F.col("other")
+
+    def surprise(found: Column, expected: float) -> Column:
+        return F.when(found > 0, found * F.log(found / (both * expected))).otherwise(0.0)
+
+    ratio = 2 * (surprise(toxic, share) + surprise(other, 1 - share))
+    return (counts.withColumn("chance", (toxic + PRIOR_SHARE * both * share) / (both * (1 + PRIOR_SHARE)))
+            .withColumn("odds", F.log(F.col("chance") / (1 - F.col("chance"))) - F.lit(math.log(toxic_total / other_total)))
+            .withColumn("significant", (ratio > SIGNIFICANT) & (F.col("odds") > LEAST_ODDS)))
+
+
+def fitted_words(counts: DataFrame) -> tuple[Model, np.ndarray]:
+    """Words and stems with their scores, and how often each of the words occurs in harmless text.
+
+    ``counts`` has how many words each ``word`` follows in toxic and in other texts, and its ``stem``.
+    The known words are the toxic ones and all that share a toxic stem. The sample bounds their number.
+    """
+    toxic_total, other_total = counts.agg(F.sum("toxic"), F.sum("other")).first()
+    if not toxic_total or not other_total:
+        return NO_MODEL, np.zeros(0)
+    stems = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    stems = toxic_odds(stems, toxic_total, other_total).where("significant").select(
+        "stem", F.col("chance").alias("stem_chance"), F.col("odds").alias("stem_odds"))
+    toxic = F.col("toxic") + STEM_COUNTS * F.col("stem_chance")
+    other = F.col("other") + STEM_COUNTS * (1 - F.col("stem_chance"))
+    by_stem = F.log(toxic / other) - F.lit(math.log(toxic_total / other_total))
+    words = (toxic_odds(counts, toxic_total, other_total).join(stems, "stem", "left").where("significant or stem_odds is not null")
+             .select("word", "other", "stem", "stem_odds", F.coalesce(by_stem, "odds").alias("odds")).toPandas())
+    for name in ("word", "stem"):
+        words[name] = words[name].to_numpy(np.int64).view(np.uint64)
+    words = words.sort_values("word")
+    stems = words.dropna(subset="stem_odds").drop_duplicates("stem").sort_values("stem")
+    odds = words["odds"].to_numpy(float)
+    return Model(words["word"].to_numpy(), np.where(odds > LEAST_ODDS, odds, 0.0), stems["stem"].to_numpy(),
+                 stems["stem_odds"].to_numpy(float)), (words["other"].to_numpy(float) + 0.5) / other_total
 
 
 def calibrate(model: Model, other: pd.DataFrame, hit_share: np.ndarray) -> None:
     """Fit the extreme-value distribution on harmless texts: ``words`` and ``best`` segment.
 
-    ``hit_share`` is how often each stem occurs in harmless text. The decay is where the expected
+    ``hit_share`` is how often each known word occurs in harmless text. The decay is where the expected
     exponential of a word's score is 1; given it, the rate has a closed form.
     """
     low, high = 0.0, 50.0
@@ -151,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     labels = labels.where("toxic is not null").select(F.col("doc_id").alias("_id"), "toxic")
     totals = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if not totals.get(1):
-        return Model(np.zeros(0, dtype=np.uint64), np.zeros(0))
+        return NO_MODEL
     shares = {kind: min(1.0, per_class / count) for kind, count in totals.items()}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("toxic")]
     draw = F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1_000_000)) / 1_000_000
@@ -162,24 +200,21 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, block in blocks(list(batch["text"])):
-                words, offsets = word_hashes(block, STEM_CHARACTERS)
+                words, offsets = word_hashes(block)
                 toxic = np.repeat(batch["toxic"].to_numpy()[first:first + len(block)] == 1, np.diff(offsets))
-                pairs = mix(words[1:] + mix(words[:-1]))
-                seen = pd.DataFrame({"stem": words[1:].view(np.int64), "pair": pairs.view(np.int64),
-                                     "toxic": toxic[1:], "other": ~toxic[1:]})
-                yield seen.drop_duplicates()
-
-    counts = saved(texts.mapInPandas(count, "stem long, pair long, toxic boolean, other boolean")
-                   .groupBy("stem", "pair").agg(F.max("toxic").alias("toxic"), F.max("other").alias("other"))
-                   .groupBy("stem").agg(F.count_if("toxic").alias("toxic"), F.count_if("other").alias("other")),
-                   "stems")
-    toxic_words, other_words = counts.agg(F.sum("toxic"), F.sum("other")).first()
-    if not toxic_words or not other_words:
-        return Model(np.zeros(0, dtype=np.uint64), np.zeros(0))
-    # A stem can only be significant if it is more frequent in toxic texts.
-    rows = counts.where(F.col("toxic") / toxic_words > F.col("other") / other_words).where("toxic >= 3")
-    table = rows.orderBy(F.desc(F.col("toxic") / toxic_words - F.col("other") / other_words), "stem").limit(10 * MAX_STEMS).toPandas()
-    model = stem_odds(table, toxic_words, other_words)
+                before = np.concatenate((words[:1], words[:-1]))
+                before[offsets[:-1][np.diff(offsets) > 0]] = 0  # nothing comes before the first word
+                stems, _ = word_hashes(block, STEM_CHARACTERS)
+                yield pd.DataFrame({"word": words.view(np.int64), "stem": stems.view(np.int64), "before": before.view(np.int64),
+                                    "toxic": toxic, "other": ~toxic}).drop_duplicates()
+
+    counts = saved(texts.mapInPandas(count, "word long, stem long, before long, toxic boolean, other boolean")
+                   .groupBy("word", "stem", "before").agg(F.max("toxic").alias("toxic"), F.max("other").alias("other"))
+                   .groupBy("word", "stem").agg(F.count_if("toxic").alias("toxic"), F.count_if("other").alias("other")),
+                   "words")
+    model, hit_share = fitted_words(counts)
+    if model is NO_MODEL:
+        return model
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -189,9 +224,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
     measured = texts.mapInPandas(measure, "toxic int, words long, scores array<double>").toPandas()
     measured["best"] = [max(scores, default=0.0) for scores in measured["scores"]]
-    stems = table["stem"].to_numpy(np.int64).view(np.uint64)
-    place = np.argsort(stems)[np.searchsorted(np.sort(stems), model.stems)]
-    calibrate(model, measured[measured["toxic"] != 1], (table["other"].to_numpy()[place] + 0.5) / other_words)
+    measured = measured.sort_values(["toxic", "words", "best"])  # the same sums whatever order the rows came in
+    calibrate(model, measured[measured["toxic"] != 1], hit_share)
     x = np.array([excess(words, [(0, 0, score) for score in scores], model)
                   for words, scores in zip(measured["words"], measured["scores"])])
     weight = measured["toxic"].map({kind: 1 / share for kind, share in shares.items()}).to_numpy(float)

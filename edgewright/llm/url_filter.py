@@ -7,7 +7,8 @@ the day it was fetched; of several that match, the longest pattern decides, and
 A pattern is a host or domain, which covers its subdomains, or a host with the first parts of a path.
 If a pattern has several entries on a day, ``block`` beats ``allow``, and ``allow`` beats ``remove``;
 so repeated entries change nothing and a pattern has one interval a day at most. Entries without a
-pattern or day are left out. A capture without a usable URL or day is ``unlisted``.
+pattern or day are left out. A capture without a usable URL or day is ``unlisted``. Captures may repeat or
+lack an id; without captures or entries the result is empty or all ``unlisted``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Host and path of a URL. Hosts with an underscore and paths with blanks or other odd signs are common in
+# links, though the standard forbids them.
+HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*:/{2,}(?:[^/?#\\]*@)?(\[[^\]]*\]|[^/?#:\\]*)"
+PATH = HOST + r"(?::\d*)?([^?#]*)"
 ACTIONS = ("remove", "allow", "block")  # a later one beats an earlier one
 
 
@@ -37,9 +42,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def patterns_of(url: Column) -> Column:
     """All patterns that match a URL: its host, the domains above it, and the host with each part of
     the path."""
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    host = F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit("."))
     labels = F.split(host, r"\.")
-    parts = F.filter(F.split(F.coalesce(F.lower(F.try_parse_url(url, F.lit("PATH"))), F.lit("")), "/"),
+    parts = F.filter(F.split(F.lower(F.regexp_extract(url, PATH, 2)), "/"),
                      lambda part: part != "")
 
     def domain(start: Column) -> Column:
@@ -55,18 +60,18 @@ def patterns_of(url: Column) -> Column:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``verdict``, ``list_name``, ``pattern`` and ``valid_from`` to each capture.
 
-    ``captures`` has ``page_id``, ``url`` and ``fetched_on``. Only ids, days and patterns are joined;
-    a pattern that very many captures match is split by adaptive execution.
+    ``captures`` has ``page_id``, ``url`` and ``fetched_on``. Each URL is judged once a day, whatever the ids of
+    its captures. A pattern that very many URLs match is split by adaptive execution.
     """
     intervals = validity_intervals(entries)
-    wanted = (captures.select("page_id", F.col("fetched_on").cast("date").alias("day"),
-                              F.explode(patterns_of(F.col("url"))).alias("pattern")).distinct())
+    wanted = (captures.select("url", F.col("fetched_on").cast("date").alias("day")).distinct()
+              .withColumn("pattern", F.explode(patterns_of(F.col("url")))))
     active = (wanted.join(intervals, "pattern")
               .where((F.col("day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to")))))
-    verdicts = active.groupBy("page_id", "day").agg(F.max(F.struct(
+    verdicts = active.groupBy("url", "day").agg(F.max(F.struct(
         F.length("pattern").alias("size"), F.col("action").alias("verdict"), "list_name", "pattern",
         "valid_from")).alias("found"))
-    same = (F.col("c.page_id") == F.col("v.page_id")) & (F.col("c.fetched_on").cast("date") == F.col("v.day"))
+    same = (F.col("c.url") == F.col("v.url")) & (F.col("c.fetched_on").cast("date") == F.col("v.day"))
     return captures.alias("c").join(verdicts.alias("v"), same, "left").select(
         "c.page_id", "c.url", "c.fetched_on", F.coalesce("v.found.verdict", F.lit("unlisted")).alias("verdict"),
         "v.found.list_name", "v.found.pattern", "v.found.valid_from")

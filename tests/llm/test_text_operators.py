@@ -83,7 +83,7 @@ def test_mix_comes_near_its_targets(spark):
     """Also for small sources in which a few texts hold most words."""
     draw = random.Random(8)
     rows = [(i, f"s{i % 6}", int(draw.paretovariate(0.9) * 20)) for i in range(300)]
-    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    sizes = spark.createDataFrame(rows, "document long, source string, size long")
     taken, target, longest = {}, {}, {}
     for row in mixing.with_copies(sizes, sizes).collect():
         taken[row.source] = taken.get(row.source, 0) + row.size * row.copies
@@ -242,7 +242,7 @@ def test_words_of_every_script_are_told_apart():
     text = [chr(draw.randrange(0x4E00, 0x9000)) for _ in range(300)]
     shingles, offsets, _, _ = text_dedup.labelled_shingles(["".join(t).encode() for t in (text, [*text[:150], "x", *text[151:]])])
     assert text_dedup.similarity(shingles[:offsets[1]], shingles[offsets[1]:]) >= text_dedup.SIMILARITY
-    model = toxicity.Model(np.array(hashes(text[200]), dtype=np.uint64), np.array([3.0]))
+    model = toxicity.Model(np.array(hashes(text[200]), dtype=np.uint64), np.array([3.0]), np.zeros(0, dtype=np.uint64), np.zeros(0))
     assert list(toxicity.passages(["".join(text)], model)) == [(300, [(200, 200, 3.0)])]
 
 
@@ -267,6 +267,28 @@ def test_texts_in_an_untaught_language_are_rejected():
     assert not language.predict(texts["untaught"], model)[2].any()
 
 
+def test_toxicity_does_not_depend_on_row_order(spark):
+    """Words that begin alike but mean different things; the toxic one is made up."""
+    draw = random.Random(9)
+    stock = [*["contract", "control"] * 9, *words(60, 3)]
+    plain = [" ".join(draw.choices(stock, k=draw.randint(1, 30))) for _ in range(300)]
+    rows = [(i, text + " " + " ".join(f"contrax {word}" for word in text.split()[:6]) if i % 5 == 0 else text) for i, text in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) AS toxic")
+    models = [toxicity.fit(table, labels) for table in (docs.repartition(1, "text"), docs.repartition(5))]
+    assert models[0].words.tolist() == models[1].words.tolist() and np.allclose(models[0].odds, models[1].odds, rtol=1e-12)
+    assert np.allclose([models[0].slope, models[0].offset], [models[1].slope, models[1].offset], rtol=1e-9)
+    _, found = next(toxicity.passages(["contract one contrax control"], models[0]))
+    assert [(first, last) for first, last, _ in found] == [(2, 2)]
+
+
+def test_mix_comes_near_its_targets_without_distinct_ids(spark):
+    rows = [(None if i % 2 else 5, f"s{i % 3}", f"word {i} x") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = {r.source: r["count"] for r in mixing.mix(docs).groupBy("source").count().collect()}
+    assert {source: round(count / 150) for source, count in taken.items()} == {"s0": 1, "s1": 2, "s2": 3}
+
+
 def test_urls_are_judged_by_the_entries_of_their_day(spark):
     entries = spark.createDataFrame([
         ("l", "Bad.example", "block", "2020-01-10"), ("l", "bad.example", "remove", "2020-02-01"),
@@ -281,3 +303,37 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
                                      "page_id long, url string, fetched_on string").withColumn("fetched_on", F.to_date("fetched_on"))
     found = {r.page_id: r.verdict for r in url_filter.judge_captures(captures, entries).collect()}
     assert found == {i: verdict for i, (_, _, verdict) in enumerate(cases)}
+
+
+def test_urls_are_judged_as_by_hand(spark):
+    """Against a search of all entries for each capture; the addresses are made up."""
+    draw = random.Random(12)
+    hosts = ["bad.example", "a_b.bad.example", "Good.example.", "x.y.good.example", "user:pw@bad.example:80", "[::1]", "bad.example.org"]
+    paths = ["", "/", "/a b|c/d", "/ads/x?bad.example", "#bad.example", "/ADS"]
+    days = [f"2020-01-{day:02}" for day in range(1, 12)]
+    captures = [(draw.choice([None, 1, 2]), f"http://{draw.choice(hosts)}{draw.choice(paths)}", draw.choice(days)) for _ in range(300)]
+    captures += [(None, None, days[0]), (1, "", None), (1, "nothing", days[3])]
+    patterns = ["bad.example", "good.example", "y.good.example", "good.example/ads", "bad.example/a b|c", "a_b.bad.example", "[::1]"]
+    entries = [(draw.choice("lm"), draw.choice(patterns), draw.choice(url_filter.ACTIONS), draw.choice(days)) for _ in range(60)]
+
+    def verdict(url, day):
+        rest = (url or "").lower().partition("://")[2].split("#")[0].split("?")[0]
+        host, *parts = rest.split("/")
+        host = host.rpartition("@")[2]
+        host = (host if host.startswith("[") else host.partition(":")[0]).rstrip(".")
+        parts, found = [part for part in parts if part], []
+        for pattern in patterns if host and day else []:
+            own = f"{host}/{'/'.join(parts)}/".startswith(f"{pattern}/") if "/" in pattern else f".{host}".endswith(f".{pattern}")
+            for name in "lm":
+                held = [(listed, url_filter.ACTIONS.index(action)) for one, two, action, listed in entries
+                        if (one, two) == (name, pattern) and listed <= day]
+                if own and held and max(held)[1]:
+                    found.append((len(pattern), url_filter.ACTIONS[max(held)[1]]))
+        return max(found)[1] if found else "unlisted"
+
+    table = spark.createDataFrame(captures, "page_id long, url string, fetched_on string").withColumn("fetched_on", F.to_date("fetched_on"))
+    listed = spark.createDataFrame(entries, "list_name string, pattern string, action string, listed_on string")
+    found = [(r.page_id, r.url, r.fetched_on and str(r.fetched_on), r.verdict) for r in url_filter.judge_captures(table, listed).collect()]
+    assert sorted(found, key=str) == sorted(((*row, verdict(*row[1:])) for row in captures), key=str)
+    assert url_filter.judge_captures(table.limit(0), listed).count() == 0
+    assert {r.verdict for r in url_filter.judge_captures(table, listed.limit(0)).collect()} == {"unlisted"}
