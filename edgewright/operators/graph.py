@@ -72,6 +72,16 @@ def merged_edges(control: DataFrame, reference: DataFrame, **marking) -> DataFra
     return C.merge_edges(evidence_edges(control, reference).drop(EDGE_SET), attribute, **marking)
 
 
+def linked_ids(control: DataFrame, reference: DataFrame) -> DataFrame:
+    """``start_id`` and ``end_id`` of the merged edges, for questions that need nothing else of them.
+
+    Repeats differ from the merged set's. As no text is asked for, none is read or rolled up.
+    """
+    ends = ["start_id", "end_id"]
+    return (evidence_edges(control, reference).select(*ends)
+            .union(C.attribute_edges(X.extract_attribute(control)).select(*ends)))
+
+
 def graph_nodes(node: DataFrame) -> DataFrame:
     """The graph's node rows: complete rows of the node table, cleaned."""
     return C.clean_nodes(X.extract_nodes(node))

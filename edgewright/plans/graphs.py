@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewright.functions.text import TOKEN_NAMES
 from edgewright.operators.components import connected_components
+from edgewright.operators.endpoints import broadcast_if_few
 from edgewright.operators.pagerank import pagerank
 from edgewright.plans import edges as Q
 from edgewright.plans import jobs
@@ -87,6 +89,54 @@ def importable_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_importable_graph(spark, source_dir, run_folder(spark, "importable"))
 
 
+def same_entities(nodes: DataFrame) -> DataFrame:
+    """Per distinct ``id``: ``entity_id``, the least id of its entity, and ``n_ids``, that entity's ids.
+
+    Ids are one entity if they share label and name, ignoring case, or if a chain of such ids joins them.
+    Names that stand for a missing value join nothing.
+    """
+    named = (nodes.select("id", "label", F.upper("name").alias("name")).distinct()
+             .where(~F.col("name").isin(*{name.upper() for name in TOKEN_NAMES})))
+    shared = (named.groupBy("label", "name").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+              .where("least != most").select("label", "name", "least"))
+    joined = connected_components(named.join(shared, ["label", "name"]), "id", "least")
+    placed = nodes.select("id").distinct().join(joined, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("entity_id"))
+    sizes = placed.groupBy("entity_id").agg(F.count("*").alias("n_ids"))
+    return placed.join(sizes, "entity_id").select("id", "entity_id", "n_ids")
+
+
+def build_merged_entities(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Import bundle in which an entity entered under several ids is one node; returns who became whom.
+
+    Edges lead to the entity's node, also those that now start and end there. A node takes name and
+    label from one of its rows, preferably one with a real name. ``entities`` lists all ids with the id of
+    their entity.
+    """
+    run = S.new_run(out_dir)
+    rows = Q.clean_nodes(spark, source_dir)
+    S.save_stage(same_entities(rows), f"{run}/_stages/entities")
+    entities = S.load_stage(spark, f"{run}/_stages/entities")
+    nodes = (rows.join(entities, "id").groupBy("entity_id")
+             .agg(F.min(F.struct(F.col("name").isin(*TOKEN_NAMES).alias("unnamed"), "name", "label")).alias("row"))
+             .select("entity_id", "row.name", "row.label"))
+    edges = Q.loadable_edges(spark, source_dir)
+    moved = broadcast_if_few(entities.where("id != entity_id").select("id", "entity_id"))
+    for end in ("start_id", "end_id"):
+        edges = (edges.join(moved, F.col(end) == F.col("id"), "left")
+                 .withColumn(end, F.coalesce("entity_id", end)).drop("id", "entity_id"))
+    jobs.write_bundle(spark, edges, nodes, run)
+    D.write_pipe_text(entities, f"{run}/entities")
+    D.write_header(spark, entities.columns, f"{run}/entities_header")
+    S.publish(spark, run)
+    return entities
+
+
+def merged_entity_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which ids are the same entity, with the bundle that has one node for each."""
+    return build_merged_entities(spark, source_dir, run_folder(spark, "entities"))
+
+
 def release_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows to remove from and to add to the old release to get the new one, with ``change``.
 

@@ -24,8 +24,10 @@ from edgewright.operators import extract as X
 from edgewright.operators import raw as R
 from edgewright.operators.repair import repair_nodes
 from edgewright.plans import extract as P
+from edgewright.plans.edges import LOADABLE_EDGES_SQL
 from edgewright.schemas import (
     EDGE_SCHEMA,
+    EVIDENCE_HEADER,
     NODE_HEADER,
     RAW_ATTRIBUTE_SCHEMA,
     RAW_DIRECTED_SCHEMA,
@@ -316,14 +318,13 @@ def graph_import_resume_query(spark: SparkSession, source_dir: str) -> DataFrame
     return build_graph(spark, source_dir, out_dir, resume=True)
 
 
-def build_loadable_graph(spark: SparkSession, source: str | tables.SourceTables, out_dir: str,
-                         resume: bool = False) -> DataFrame:
-    """Import bundle of the edges whose endpoints exist; dangling edges written as rejects.
+def _write_loadable(spark: SparkSession, source: tables.SourceTables, out_dir: str,
+                    resume: bool) -> tuple[str, str, DataFrame]:
+    """Write a run of loadable edges, not yet published: (run folder, build folder, loadable edges).
 
     Loadable and dangling edges come from one annotated stage, so together they are exactly the
     merged relationship set.
     """
-    source = tables.source_tables(spark, source)
     build = _build_folder(spark, source.name, out_dir, resume)
     edges, nodes, rejects = _build_stages(spark, source, build, None)
     S.save_stage(E.annotate_endpoints(edges, nodes), f"{build}/checked_relationships")
@@ -337,15 +338,49 @@ def build_loadable_graph(spark: SparkSession, source: str | tables.SourceTables,
     S.save_stage(rejects, f"{run}/edge_rejects")
     write_bundle(spark, loadable, nodes, run)
     D.write_pipe_text(dangling, f"{run}/dangling_relationships")
+    return run, build, loadable
+
+
+def build_loadable_graph(spark: SparkSession, source: str | tables.SourceTables, out_dir: str,
+                         resume: bool = False) -> DataFrame:
+    """Import bundle of the edges whose endpoints exist; dangling edges written as rejects."""
+    run, build, loadable = _write_loadable(spark, tables.source_tables(spark, source), out_dir, resume)
     S.publish(spark, run)
     S.publish(spark, build)
     return loadable
 
 
+def build_cited_graph(spark: SparkSession, source: str | tables.SourceTables, out_dir: str,
+                      resume: bool = False) -> DataFrame:
+    """The bundle of :func:`build_loadable_graph` with the literature; returns the evidence rows.
+
+    ``evidence`` holds every distinct evidence row of a relation that has a loadable edge, unchanged
+    and once, however many edges the relation has.
+    """
+    source = tables.source_tables(spark, source)
+    run, build, loadable = _write_loadable(spark, source, out_dir, resume)
+    S.save_stage(loadable.select(F.col("msrc_id").alias("id")).distinct(), f"{run}/_stages/cited")
+    cited = E.broadcast_if_few(S.load_stage(spark, f"{run}/_stages/cited"))
+    # Spread by all columns, not by relation: one relation may hold a large share of the evidence.
+    kept = source.reference.join(cited, "id", "left_semi").repartition(*source.reference.columns).distinct()
+    S.save_stage(kept.withColumnRenamed("id", "msrc_id"), f"{run}/_stages/evidence")
+    evidence = S.load_stage(spark, f"{run}/_stages/evidence")
+    D.write_pipe_text(evidence, f"{run}/evidence")
+    D.write_header(spark, EVIDENCE_HEADER, f"{run}/evidence_header")
+    S.publish(spark, run)
+    S.publish(spark, build)
+    return evidence
+
+
 def loadable_graph_bundle_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_loadable_graph(spark, source_dir, run_folder(spark, "loadable"))
 
 
+def cited_graph_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evidence that goes along with the loadable graph."""
+    return build_cited_graph(spark, source_dir, run_folder(spark, "cited"))
+
+
 # ---------------------------------------------------------------- node file repair
 
 def repair_node_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
@@ -377,3 +412,9 @@ def _extract_counts_sql() -> str:
 
 # Reference SQL: rows per raw extract, which reading the written files back must reproduce.
 EXTRACT_ALL_SQL = _extract_counts_sql()
+
+# Reference SQL: the evidence file of the bundle with literature.
+CITED_GRAPH_BUNDLE_SQL = f"""
+SELECT DISTINCT id AS msrc_id, * EXCLUDE (id) FROM kg_reference
+WHERE id IN (SELECT msrc_id FROM ({LOADABLE_EDGES_SQL}))
+"""

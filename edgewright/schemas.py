@@ -97,6 +97,7 @@ RELATIONSHIP_HEADER = [
     *CONTEXT_COLUMNS, "nct_id", "phase",
 ]
 NODE_HEADER = [":ID", "name", ":LABEL"]
+EVIDENCE_HEADER = ["msrc_id", *EVIDENCE_COLUMNS, "pubyear:int", "sentence"]
 
 # File names of the four raw extracts.
 DIRECTED_FILE = "directional_rels_raw"

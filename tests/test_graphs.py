@@ -7,7 +7,9 @@ from collections import Counter
 from oracle import spark_rows
 
 from edgewright.operators.components import connected_components
-from edgewright.plans import edges, graphs, quality
+from edgewright.plans import edges, graphs, jobs, quality
+from edgewright.schemas import EDGE_SCHEMA, RAW_NODE_SCHEMA
+from edgewright.sources import delimited
 
 
 def _components(pairs):
@@ -63,6 +65,39 @@ def test_importable_graph_has_each_node_once(spark, sf_medium):
     assert all((r.id, r.name, r.label) in nodes for r in rows)
 
 
+def test_entities_under_several_ids_become_one_node(spark, data_root, tmp_path):
+    for folder in ("sf0.01", "odd"):
+        source, out = f"{data_root}/{folder}", str(tmp_path / folder)
+        rows = {tuple(r) for r in edges.clean_nodes(spark, source).select("id", "name", "label").collect()}
+        first, same = {}, []
+        for node, name, label in sorted(rows):
+            if name.upper() not in {"NA", "N/A", "NONE", "NAN", "NULL", "_", ""}:
+                same.append((node, first.setdefault((label, name.upper()), node)))
+        entity = {node: node for node, _, _ in rows} | _components(same)
+        sizes = Counter(entity.values())
+        found = graphs.build_merged_entities(spark, source, out).collect()
+        assert sorted(map(tuple, found)) == sorted((n, e, sizes[e]) for n, e in entity.items())
+
+        run = jobs.latest_output(spark, out)
+        nodes = [tuple(r) for r in delimited.read_import_text(spark, f"{run}/nodes", RAW_NODE_SCHEMA).collect()]
+        assert sorted(node[0] for node in nodes) == sorted(sizes)
+        assert {(e, name, label) for e, name, label in nodes} <= {(entity[n], name, label) for n, name, label in rows}
+        written = delimited.read_import_text(spark, f"{run}/relationships", EDGE_SCHEMA)
+        moved = Counter((r.msrc_id, entity[r.start_id], entity[r.end_id])
+                        for r in edges.loadable_edges(spark, source).collect())
+        assert Counter((r.msrc_id, r.start_id, r.end_id) for r in written.collect()) == moved
+
+
+def test_chains_of_shared_names_join_entities(spark):
+    # Made-up rows: 3 and 5 share a name, 5 and 9 another; labels and missing names keep the rest apart.
+    nodes = spark.createDataFrame([
+        (5, "Aspirin", "DRUG"), (3, "ASPIRIN", "DRUG"), (5, "asa", "DRUG"), (9, "ASA", "DRUG"), (9, "ASA", "DRUG"),
+        (1, "asa", "GENE"), (7, "None", "DRUG"), (8, "none", "DRUG")], "id long, name string, label string")
+    found = {tuple(r) for r in graphs.same_entities(nodes).collect()}
+    assert found == {(3, 3, 3), (5, 3, 3), (9, 3, 3), (1, 1, 1), (7, 7, 1), (8, 8, 1)}
+    assert graphs.same_entities(nodes.limit(0)).count() == 0
+
+
 def test_release_delta_matches_repeated_rows_one_by_one(spark):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id long, text string")
     new = spark.createDataFrame([(1, "a"), (2, None), (3, "d"), (3, "d")], "id long, text string")

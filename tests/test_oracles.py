@@ -7,9 +7,9 @@ import os
 import pytest
 from oracle import assert_same_rows, duck
 
-from edgewright.plans import edges, extract, jobs, quality, raw, roundtrips
+from edgewright.plans import analysis, edges, extract, jobs, quality, raw, roundtrips
 
-MODULES = (extract, edges, quality, raw, roundtrips)
+MODULES = (extract, edges, quality, raw, roundtrips, analysis)
 CASES = [(m, name[: -len("_SQL")].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")
          and hasattr(m, name[: -len("_SQL")].lower())]
@@ -43,3 +43,7 @@ def test_ingest_counts_match_sql(spark, tables_dir, con, tmp_path):
 def test_bundle_job_matches_sql(spark, tables_dir, con, tmp_path):
     lines = jobs.tables.extract_lines(spark, tables_dir)
     assert_same_rows(jobs.preprocess(spark, lines, str(tmp_path)), con, raw.BUNDLE_EDGES_SQL)
+
+
+def test_bundle_with_literature_matches_sql(spark, tables_dir, con):
+    assert_same_rows(jobs.cited_graph_bundle(spark, tables_dir), con, jobs.CITED_GRAPH_BUNDLE_SQL)
