@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewright.functions.text import TOKEN_NAMES
+from edgewright.operators.communities import communities
 from edgewright.operators.components import connected_components
 from edgewright.operators.endpoints import broadcast_if_few
 from edgewright.operators.pagerank import pagerank
@@ -33,6 +34,14 @@ def node_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return pagerank(nodes, Q.loadable_edges(spark, source_dir), "start_id", "end_id")
 
 
+def graph_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per node, the smallest id of its community of densely linked nodes and the community's size."""
+    nodes = Q.clean_nodes(spark, source_dir).select("id").distinct()
+    placed = communities(nodes, Q.loadable_edges(spark, source_dir), "start_id", "end_id")
+    sizes = placed.groupBy("community_id").agg(F.count("*").alias("n_nodes"))
+    return placed.join(sizes, "community_id").select("id", "community_id", "n_nodes")
+
+
 def within_steps(edges: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
     """Distinct ``id`` of the seeds and all nodes at most ``steps`` edges away, in any direction."""
     links = edges.select("start_id", "end_id").union(edges.select("end_id", "start_id")).distinct()
