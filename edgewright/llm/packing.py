@@ -11,9 +11,9 @@ Input columns named like the new ones are replaced.
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections import deque
+from itertools import accumulate, pairwise
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,34 +26,42 @@ SLICE_ROWS = 4096
 NEW_COLUMNS = ("n_tokens", "bucket_length", "batch_id", "place")
 
 
-def rounded_length(length: str) -> F.Column:
-    """Length rounded up to eight significant bits, which bounds the histogram: exact up to 255,
-    within 1 % above."""
-    step = f"shiftleft(1L, greatest(length(bin({length})) - 8, 0))"
-    return F.expr(f"({length} + {step} - 1) div {step} * {step}")
+def one_more_bucket(lengths: list[int], before: list[int], cost: list[int]) -> tuple[list[int], list[int]]:
+    """Least cost of the first ``j`` lengths with one more bucket than in ``cost``, and where it starts.
+
+    A last bucket that starts at ``i`` costs ``cost[i] + length * (before[j] - before[i])``: a line over
+    ``length``. Later starts have steeper lines, so each line is lowest in one stretch, and the
+    stretches follow each other as the lengths grow. All lengths together take linear time.
+    """
+    new, starts, lines = [0], [0], deque()
+    for j, length in enumerate(lengths, 1):
+        while len(lines) > 1:
+            a, b, c = lines[-2], lines[-1], j - 1
+            if (cost[c] - cost[a]) * (before[b] - before[a]) > (cost[b] - cost[a]) * (before[c] - before[a]):
+                break
+            lines.pop()
+        lines.append(j - 1)
+        while len(lines) > 1 and cost[lines[1]] - cost[lines[0]] <= length * (before[lines[1]] - before[lines[0]]):
+            lines.popleft()
+        starts.append(lines[0])
+        new.append(cost[lines[0]] + length * (before[j] - before[lines[0]]))
+    return new, starts
 
 
 def bucket_lengths(lengths: list[int], counts: list[int], buckets: int = BUCKETS) -> list[int]:
     """The lengths to pad to that need the fewest padded words in total.
 
-    ``cost[j]`` is the least number of padded words for the first ``j`` lengths; each round allows
-    one more bucket.
+    ``lengths`` ascend, and each has a count above 0.
     """
-    ends, before = np.array(lengths, dtype=float), np.concatenate(([0], np.cumsum(counts)))
-    cost, choices = np.concatenate(([0.0], ends * before[1:])), []
+    before = list(accumulate(counts, initial=0))
+    cost, rounds = [0, *(length * rows for length, rows in zip(lengths, before[1:], strict=True))], []
     for _ in range(min(buckets, len(lengths)) - 1):
-        new, choice = cost.copy(), np.zeros(len(cost), dtype=int)
-        for j in range(1, len(cost)):
-            total = cost[:j] + ends[j - 1] * (before[j] - before[:j])
-            choice[j] = int(total.argmin())
-            new[j] = total[choice[j]]
-        cost = new
-        choices.append(choice)
+        cost, starts = one_more_bucket(lengths, before, cost)
+        rounds.append(starts)
     at, found = len(lengths), []
-    for choice in [*reversed(choices), np.zeros(len(cost), dtype=int)]:
-        if at:
-            found.append(lengths[at - 1])
-            at = int(choice[at])
+    while at:
+        found.append(lengths[at - 1])
+        at = rounds.pop()[at] if rounds else 0
     return found[::-1]
 
 
@@ -62,8 +70,8 @@ def batches(docs: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_B
     """Add each document's length, the length it is padded to, its batch and its place in it."""
     docs = docs.select(*(name for name in docs.columns if name.lower() not in NEW_COLUMNS))
     measured = docs.select("*", word_count(F.col("text")).alias("n_tokens"))
-    histogram = (measured.groupBy(rounded_length("n_tokens").alias("length")).count()
-                 .orderBy("length").collect())
+    # Few rows at any size: a million different lengths take at least 500 billion words.
+    histogram = measured.groupBy("n_tokens").count().orderBy("n_tokens").collect()
     if not histogram:
         histogram = [(0, 0)]
     ends = bucket_lengths([row[0] for row in histogram], [row[1] for row in histogram], buckets)

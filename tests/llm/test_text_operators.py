@@ -140,6 +140,24 @@ def test_bucket_lengths_pad_least():
     assert cost(packing.bucket_lengths(lengths, counts, 3)) == best
 
 
+def test_bucket_lengths_equal_a_plain_search():
+    draw = random.Random(2)
+    for _ in range(60):
+        lengths = sorted(draw.sample(range(3000), draw.randint(1, 9)))
+        counts = [draw.choice((1, 2, 50, 4000)) for _ in lengths]
+        cost = lambda ends: sum(n * min(e for e in ends if e >= x) for x, n in zip(lengths, counts))
+        for buckets in range(1, 6):
+            others = min(buckets, len(lengths)) - 1
+            best = min(cost([*ends, lengths[-1]]) for ends in combinations(lengths[:-1], others))
+            found = packing.bucket_lengths(lengths, counts, buckets)
+            assert len(found) <= buckets and cost(found) == best
+
+
+def test_long_texts_are_not_padded_needlessly(spark):
+    docs = spark.createDataFrame([(i, "word " * size) for i, size in enumerate([1001, 1003, 1003, 2049])], "doc_id long, text string")
+    assert all(row.bucket_length == row.n_tokens for row in packing.batches(docs).collect())
+
+
 def test_batches_keep_to_the_budget(odd_docs):
     rows = packing.batches(odd_docs, buckets=5, token_budget=500).collect()
     assert len(rows) == odd_docs.count()
@@ -194,6 +212,25 @@ def test_repeated_rows_are_kept_once(spark):
     assert found == [(0, other), (4, text), (9, other), (11, None)]
 
 
+def test_many_vectors_equal_all_pairs(spark):
+    """Enough vectors for the upper trees, with a tight cluster that is cut into blocks."""
+    random_ = np.random.RandomState(4)
+    loose = np.repeat(random_.standard_normal((1800, 24)), 2, axis=0)
+    loose += random_.uniform(0.02, 0.25, (len(loose), 1)) * random_.standard_normal(loose.shape)
+    cluster = random_.standard_normal(24) + 0.02 * random_.standard_normal((2400, 24))
+    points = np.concatenate((loose, cluster)).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, 1, row) for i, row in enumerate(points.tolist())],
+                                  "vec_id long, label int, embedding array<float>")
+    near = vector_dedup.unit(points) @ vector_dedup.unit(points).T >= vector_dedup.COSINE
+    links = near.sum(axis=1) - 1
+    found = {row.vec_id: row for row in vector_dedup.vector_components(table).collect()}
+    assert len(found) == len(points)
+    assert all(row.n_links <= links[i] for i, row in found.items())
+    assert sum(row.n_links for row in found.values()) >= 0.99 * links.sum()
+    assert sum(found[i].n_links for i in range(3600)) >= 0.97 * links[:3600].sum()
+    assert {found[i].component_id for i in range(3600, 6000)} == {3600}
+
+
 def test_vectors_equal_all_pairs(spark):
     draw = np.random.RandomState(3)
     points = draw.standard_normal((300, 16))
