@@ -94,3 +94,13 @@ def test_ingest_counts_add_up(spark, sf_medium, tmp_path):
     for r in counts:
         assert r.n_blank + r.n_rejected + r.n_rows == r.n_lines
         assert r.n_rejected == rejects.get(r.file, 0)
+
+
+def test_evidence_file_keeps_whole_texts(spark, data_root, tmp_path):
+    evidence = jobs.build_cited_graph(spark, f"{data_root}/odd", str(tmp_path))
+    run = jobs.latest_output(spark, str(tmp_path))
+    written = D.read_pipe_text(spark, f"{run}/evidence", evidence.schema)
+    expected = evidence.replace("", None)
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, expected.collect()))
+    header = spark.read.text(f"{run}/evidence_header").first()[0].split("|")
+    assert [name.split(":")[0] for name in header] == evidence.columns
