@@ -12,7 +12,7 @@ fit: those of a taught language against those of a language that was left out. W
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,16 +105,20 @@ def least_nearness(counts: np.ndarray, labels: np.ndarray, centroids: int, seed:
     return float(best[len(best) // 2])
 
 
-def fit(sample: list[tuple[str, str]], centroids: int = CENTROIDS, seed: int = 0) -> Centroids:
-    """Cluster labelled texts, given as (text, language), into centroids of each language."""
-    sample = sorted((language, text) for text, language in sample if _letters(text or ""))
-    counts = trigram_counts([text for _, text in sample])
-    labels = np.array([language for language, _ in sample], dtype=object)
+def fitted(counts: np.ndarray, labels: np.ndarray, centroids: int = CENTROIDS, seed: int = 0) -> Centroids:
+    """Cluster the trigram counts of labelled texts into centroids of each language."""
     model = _cluster(counts, labels, centroids, seed)
     model.far = least_nearness(counts, labels, centroids, seed)
     return model
 
 
+def fit(sample: list[tuple[str, str]], centroids: int = CENTROIDS, seed: int = 0) -> Centroids:
+    """Centroids of labelled texts, given as (text, language)."""
+    sample = sorted((language, text) for text, language in sample if _letters(text or ""))
+    labels = np.array([language for language, _ in sample], dtype=object)
+    return fitted(trigram_counts([text for _, text in sample]), labels, centroids, seed)
+
+
 def predict(texts: list[str | None], model: Centroids) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, cosine and whether the text is accepted, for each text."""
     languages, scores, accepted = [], np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
@@ -133,17 +137,39 @@ def predict(texts: list[str | None], model: Centroids) -> tuple[list[str], np.nd
     return languages, scores, accepted
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """About ``per_language`` whole texts of each language, chosen by hash of the id."""
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """``lang`` and ``text`` of about ``per_language`` texts of each language, chosen by hash of the id."""
     labelled = docs.where("lang is not null and text is not null")
     totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not totals:
-        return []
+        return labelled.select("lang", "text").limit(0)
     share = F.create_map(*(F.lit(x) for name, count in totals.items()
                            for x in (name, min(1.0, per_language / count))))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    return [(row["text"], row["lang"])
-            for row in labelled.where(draw < share[F.col("lang")]).select("text", "lang").collect()]
+    return labelled.where(draw < share[F.col("lang")]).select("lang", "text")
+
+
+def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Centroids:
+    """Centroids of the labelled documents.
+
+    Texts are counted where they lie, so what reaches the driver doesn't depend on their length.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[[_letters(text) for text in batch["text"]]]
+            for start in range(0, len(batch), 256):
+                block = batch.iloc[start:start + 256]
+                counts = trigram_counts(list(block["text"]))
+                found = [np.flatnonzero(row) for row in counts]
+                yield pd.DataFrame({"lang": block["lang"].to_numpy(), "grams": [grams.astype(np.uint16).tobytes() for grams in found],
+                                    "counts": [row[grams].tobytes() for row, grams in zip(counts, found)]})
+
+    rows = sorted(map(tuple, labelled_sample(docs, per_language).mapInPandas(
+        count, "lang string, grams binary, counts binary").collect()))
+    counts = np.zeros((len(rows), DIMENSIONS), dtype=np.float32)
+    for row, (_, grams, values) in zip(counts, rows):
+        row[np.frombuffer(grams, np.uint16)] = np.frombuffer(values, np.float32)
+    return fitted(counts, np.array([row[0] for row in rows], dtype=object))
 
 
 def identifier(model: Centroids) -> Callable[[str], Column]:
@@ -159,11 +185,11 @@ def identifier(model: Centroids) -> Callable[[str], Column]:
 def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is kept out of the fit."""
     docs = read(spark, corpus_dir, "documents").withColumn("held_out", held_out("doc_id", 5, 0))
-    identify = identifier(fit(labelled_sample(docs.where("not held_out"))))
+    identify = identifier(learn(docs.where("not held_out")))
     return docs.select("doc_id", "held_out", identify("text").alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents that are written in one of the languages that the labelled ones teach."""
-    identify = identifier(fit(labelled_sample(docs)))
+    identify = identifier(learn(docs))
     return docs.where(identify("text")["accepted"])

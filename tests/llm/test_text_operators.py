@@ -231,6 +231,26 @@ def test_many_vectors_equal_all_pairs(spark):
     assert {found[i].component_id for i in range(3600, 6000)} == {3600}
 
 
+def test_leaves_of_vectors_keep_their_size(spark, monkeypatch):
+    """Leaves so small that the trees need several rounds; only the tight cluster stays whole."""
+    monkeypatch.setattr(vector_dedup, "LEAF_ROWS", 16)
+    random_ = np.random.RandomState(5)
+    loose = np.repeat(random_.standard_normal((400, 32)), 2, axis=0)
+    loose += 0.03 * random_.standard_normal(loose.shape)
+    cluster = random_.standard_normal(32) + 0.001 * random_.standard_normal((60, 32))
+    table = spark.createDataFrame([(i, 1, 1, row) for i, row in enumerate(np.concatenate((loose, cluster)).tolist())],
+                                  "vec_id long, label int, copies long, embedding array<float>")
+    places = vector_dedup.leaf_places(table).select("vec_id", F.explode("places").alias("place"))
+    leaves = places.groupBy("place.tree", "place.leaf", "place.blocks").agg(F.count("*").alias("rows"), F.max("vec_id").alias("last")).collect()
+    assert max(leaf.leaf for leaf in leaves) >= 2 * 2**vector_dedup.LEVELS
+    assert all(leaf.rows <= 16 or leaf.last >= 800 and leaf.blocks > 1 for leaf in leaves)
+    found = {row.vec_id: row for row in vector_dedup.vector_components(table.drop("copies")).collect()}
+    assert all(found[i].n_links <= 1 for i in range(800)) and all(found[i].n_links == 59 for i in range(800, 860))
+    assert sum(found[i].component_id == i - i % 2 for i in range(800)) >= 0.97 * 800
+    empty = vector_dedup.vector_components(table.drop("copies").limit(0))
+    assert empty.count() == 0
+
+
 def test_vectors_equal_all_pairs(spark):
     draw = np.random.RandomState(3)
     points = draw.standard_normal((300, 16))
