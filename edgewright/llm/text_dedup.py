@@ -127,15 +127,21 @@ def _sketched(docs: DataFrame) -> DataFrame:
             .mapInPandas(run, "doc_id long, digest binary, sketch array<long>"))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """Shingles of one text as 32-bit numbers. In very long texts some become equal; the first stays."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    first = np.unique(short, return_index=True)[1]
+    return (short if len(first) == len(short) else short[np.sort(first)]).tobytes()
+
+
 def _sequences(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the labelled shingles of every document, packed as 32-bit numbers."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, block in blocks(list(batch["text"])):
                 shingles, offsets, _, _ = labelled_shingles(block)
-                short = (shingles >> np.uint64(32)).astype(np.uint32)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(block)].to_numpy(),
-                                    "shingles": [short[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]})
+                                    "shingles": [packed(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles binary")
 

@@ -204,6 +204,15 @@ def test_near_duplicates_are_linked_past_the_centre_of_their_family(spark):
     assert {r.class_id for r in text_dedup.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_shingles_of_a_very_long_text_stay_different():
+    """Also where their shorter form is equal, or one text would seem to match another by itself."""
+    shingles, _, _, _ = text_dedup.labelled_shingles([" ".join(map(str, range(400_000))).encode()])
+    own = np.frombuffer(text_dedup.packed(shingles), np.uint32)
+    assert len(np.unique(own)) == len(own) and 0 < len(shingles) - len(own) < 100
+    order = np.unique(shingles >> np.uint64(32), return_index=True)[1]
+    assert (own == (shingles[np.sort(order)] >> np.uint64(32))).all()
+
+
 def test_repeated_rows_are_kept_once(spark):
     text, other = " ".join(words(80, 1)), " ".join(words(80, 2))
     docs = spark.createDataFrame([(4, text), (4, text), (7, text), (9, other), (9, other), (None, other), (11, None)],
