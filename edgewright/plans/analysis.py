@@ -16,6 +16,8 @@ from edgewright.sources import stages as S
 from edgewright.sources import tables
 
 POSITIVE, NEGATIVE = "positive", "negative"
+TASK_PATHS = 1_000_000  # paths over shared neighbours that one task makes or receives
+PARTS_OF_TASK = 8  # a node with more paths than this share of a task's is split
 
 
 def signed_links(control: DataFrame, reference: DataFrame) -> DataFrame:
@@ -44,8 +46,28 @@ def signed_network(spark: SparkSession, source_dir: str) -> DataFrame:
     return signed_links(tables.control(spark, source_dir), tables.reference(spark, source_dir))
 
 
+def shared_neighbour_paths(of_target: DataFrame, of_candidate: DataFrame, task_paths: int = TASK_PATHS) -> DataFrame:
+    """``target``, ``candidate`` and ``n_total`` for each ``via`` node that the two share.
+
+    A hub has as many paths as the product of its two kinds of neighbours. So the paths of each node are
+    counted first; its candidates are split into parts of bounded work, and parts are dealt out to as many
+    tasks as there are paths for. No task then makes or receives much more than ``task_paths`` of them.
+    """
+    counted = (of_target.groupBy("via").agg(F.count("*").alias("n_targets"))
+               .join(of_candidate.groupBy("via").agg(F.count("*").alias("n_candidates")), "via")
+               .select("via", (F.col("n_targets") * F.col("n_candidates")).alias("n_paths")))
+    tasks = (counted.agg(F.sum("n_paths")).first()[0] or 0) // task_paths + 1
+    parts = counted.select("via", F.ceil(F.col("n_paths") * PARTS_OF_TASK / task_paths).alias("parts"))
+    split = (of_candidate.join(parts, "via").withColumn("part", F.pmod(F.xxhash64("candidate"), "parts"))
+             .drop("parts").repartition(tasks, "via", "part"))
+    copied = (of_target.join(parts, "via").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .drop("parts").repartition(tasks, "via", "part"))
+    return (copied.join(split, ["via", "part"]).where("target != candidate").select("target", "candidate", "n_total")
+            .repartition(tasks, "target", "candidate"))
+
+
 def shared_neighbour_leads(links: DataFrame, nodes: DataFrame, target: str, via: str, candidate: str,
-                           k: int) -> DataFrame:
+                           k: int, task_paths: int = TASK_PATHS) -> DataFrame:
     """For each node labelled ``target``, the ``k`` best ``candidate`` nodes that it isn't linked to.
 
     ``links`` has each linked pair ``a``, ``b`` once in either order. Best is who shares the most ``via``
@@ -59,12 +81,13 @@ def shared_neighbour_leads(links: DataFrame, nodes: DataFrame, target: str, via:
     of_target = to_via.withColumnRenamed("a", "target").join(labelled(target, "target"), "target", "left_semi")
     of_candidate = to_via.withColumnRenamed("a", "candidate").join(
         labelled(candidate, "candidate"), "candidate", "left_semi")
-    shared = (of_target.join(of_candidate, "via").where("target != candidate")
-              .groupBy("target", "candidate").agg(F.count("*").alias("n_shared"))
-              .join(links.toDF("target", "candidate"), ["target", "candidate"], "left_anti"))
+    # The total goes along with each path; joined later, it would take a shuffle of all pairs.
     totals = of_candidate.groupBy("candidate").agg(F.count("*").alias("n_total"))
+    shared = (shared_neighbour_paths(of_target, of_candidate.join(totals, "candidate"), task_paths)
+              .groupBy("target", "candidate", "n_total").agg(F.count("*").alias("n_shared"))
+              .join(links.toDF("target", "candidate"), ["target", "candidate"], "left_anti"))
     best_first = Window.partitionBy("target").orderBy(F.desc("n_shared"), "n_total", "candidate")
-    return (shared.join(totals, "candidate").withColumn("rank", F.row_number().over(best_first))
+    return (shared.withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k).select("target", "candidate", "rank", "n_shared", "n_total"))
 
 
