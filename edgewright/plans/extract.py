@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewright.functions import first_member, member, member_count
 from edgewright.operators import extract as X
+from edgewright.operators.repeats import repeated_rows
 from edgewright.plans.sqltext import rollups
 from edgewright.schemas import CONTEXT_COLUMNS
 from edgewright.sources import tables
@@ -106,13 +107,14 @@ def orphan_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
 def evidence_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per relation: evidence rows, distinct whole evidence rows, and the stored count.
 
-    Whole rows are made distinct first (map-side combined), then counted per relation, so no
-    relation's rows are gathered in one place.
+    All rows are counted per relation; the surplus copies of repeated rows are then taken off. So no
+    relation's rows are gathered in one place, and few sentences are shuffled.
     """
     reference = tables.reference(spark, source_dir)
-    distinct_rows = reference.groupBy(*reference.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = distinct_rows.groupBy("id").agg(
-        F.sum("copies").alias("n_evidence"), F.count(F.lit(1)).alias("n_distinct_evidence"))
+    surplus = repeated_rows(reference).select("id", F.lit(0).cast("long").alias("n"), (F.col("n_copies") - 1).alias("surplus"))
+    counted = reference.groupBy("id").agg(F.count("*").alias("n")).select("id", "n", F.lit(0).cast("long").alias("surplus"))
+    per_id = counted.union(surplus).groupBy("id").agg(
+        F.sum("n").alias("n_evidence"), F.sum(F.col("n") - F.col("surplus")).alias("n_distinct_evidence"))
     return tables.control(spark, source_dir).select("id", "num_refs").join(
         per_id, "id", "left").select(
         "id",
