@@ -12,6 +12,7 @@ from edgewright.operators import clean as C
 from edgewright.operators import extract as X
 from edgewright.operators import graph as G
 from edgewright.operators import profile as P
+from edgewright.operators.repeats import repeated_rows
 from edgewright.plans.edges import (
     ATTRIBUTE_EDGES_SQL,
     CLEAN_NODES_SQL,
@@ -199,9 +200,7 @@ def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame
 def repeated_evidence_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole evidence rows loaded two or more times, with their number of copies."""
     reference = tables.reference(spark, source_dir)
-    columns = ["id", *EVIDENCE_COLUMNS, "sentence", "pubyear"]
-    return (reference.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies"))
-            .filter(F.col("n_copies") > 1))
+    return repeated_rows(reference.select("id", *EVIDENCE_COLUMNS, "sentence", "pubyear"))
 
 
 def token_named_nodes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from edgewright.operators.repeats import distinct_rows, repeated_rows
-from edgewright.plans import extract
+from edgewright.plans import extract, quality
 
 # Made-up rows; a NULL in another column gives the same hash, but not the same row.
 ROWS = [(1, "a", None), (1, "a", None), (1, None, "a"), (2, "", None), (2, None, None), (None, "b", "b"),
@@ -38,3 +38,8 @@ def test_rows_that_occur_once_are_not_shuffled(rows):
 def test_few_sentences_are_shuffled_to_count_evidence(spark, sf_small):
     plan = extract.evidence_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_few_sentences_are_shuffled_to_find_repeated_evidence(spark, sf_small):
+    plan = quality.repeated_evidence_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
