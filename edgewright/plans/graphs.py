@@ -62,8 +62,12 @@ def build_neighbourhood(spark: SparkSession, source_dir: str, out_dir: str, labe
     nodes = Q.clean_nodes(spark, source_dir)
     S.save_stage(within_steps(edges, nodes.where(F.col("label") == label), steps), f"{run}/_stages/selected")
     selected = S.load_stage(spark, f"{run}/_stages/selected")
-    inside = (edges.join(selected, F.col("start_id") == F.col("id"), "left_semi")
-              .join(selected, F.col("end_id") == F.col("id"), "left_semi"))
+    # Which edges lie inside is found from ids alone, so that their texts are shuffled once at most.
+    ids = ["msrc_id", "start_id", "end_id"]
+    kept = (edges.select(*ids).join(selected, F.col("start_id") == F.col("id"), "left_semi")
+            .join(selected, F.col("end_id") == F.col("id"), "left_semi"))
+    S.save_stage(edges.join(kept, ids, "left_semi"), f"{run}/_stages/inside")
+    inside = S.load_stage(spark, f"{run}/_stages/inside", EDGE_SCHEMA)
     jobs.write_bundle(spark, inside, nodes.join(selected, "id", "left_semi"), run)
     S.publish(spark, run)
     return inside
