@@ -57,18 +57,29 @@ def stage_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.load_stage(spark, path, EDGE_SCHEMA)
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both have the same rows, each as often. Digests of the rows are compared, as they are short."""
+    def digests(df: DataFrame, n: int) -> DataFrame:
+        return df.select(F.unhex(F.sha2(F.to_json(F.struct(*left.columns)), 256)).alias("digest"), F.lit(n).alias("n"))
+
+    counted = digests(left, 1).union(digests(right, -1)).groupBy("digest").agg(F.sum("n").alias("n"))
+    return counted.where("n != 0").isEmpty()
+
+
 def import_file_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relationship and node files in the importer's format; returns the node rows read back.
 
     The relationship files are read back too; any difference from the merged edges is an error.
     """
     out = run_folder(spark, "import-roundtrip")
-    edges = G.merged_edges(tables.control(spark, source_dir), tables.reference(spark, source_dir))
+    S.save_stage(G.merged_edges(tables.control(spark, source_dir), tables.reference(spark, source_dir)),
+                 f"{out}/_stages/relationships")
+    edges = S.load_stage(spark, f"{out}/_stages/relationships", EDGE_SCHEMA)
     nodes = G.graph_nodes(tables.node(spark, source_dir))
     D.write_pipe_text(edges, f"{out}/relationships")
     D.write_pipe_text(nodes, f"{out}/nodes")
     back = D.read_import_text(spark, f"{out}/relationships", EDGE_SCHEMA)
-    if not edges.exceptAll(back).isEmpty() or not back.exceptAll(edges).isEmpty():
+    if not same_rows(edges, back):
         raise ValueError(f"the relationship files in {out} differ from the merged edges")
     return D.read_import_text(spark, f"{out}/nodes", RAW_NODE_SCHEMA)
 
