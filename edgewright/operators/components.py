@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     stars = (links.where(F.col(left) != F.col(right))
-             .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("low")).distinct())
+             .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("low")).distinct().checkpoint())
     before = None
     while True:
         both = stars.select("node", "low").union(stars.select(F.col("low"), F.col("node")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgewright.functions import member
 from edgewright.operators import clean as C
 from edgewright.operators import extract as X
+from edgewright.operators.endpoints import broadcast_if_few
 from edgewright.schemas import CONTEXT_COLUMNS, EDGE_COLUMNS
 
 EDGE_SET = "edge_set"
@@ -82,6 +83,19 @@ def linked_ids(control: DataFrame, reference: DataFrame) -> DataFrame:
             .union(C.attribute_edges(X.extract_attribute(control)).select(*ends)))
 
 
+def counted_links(control: DataFrame, reference: DataFrame) -> DataFrame:
+    """``start_id`` and ``end_id`` of every merged edge, repeats as in the merged set.
+
+    Two edges are merged only if they are equal in all columns. As relation ids are unique, these can
+    only be a relation's evidence edge and its attribute edge, whose count is 0. Texts are rolled up for
+    such relations alone.
+    """
+    doubtful = F.coalesce((F.col("id") == F.col("attributes")) & (F.col("num_refs") == 0), F.lit(False))
+    few = control.where(doubtful)
+    evidence = reference.join(broadcast_if_few(few.select("id")), "id", "left_semi")
+    return linked_ids(control.where(~doubtful), reference).union(merged_edges(few, evidence).select("start_id", "end_id"))
+
+
 def graph_nodes(node: DataFrame) -> DataFrame:
     """The graph's node rows: complete rows of the node table, cleaned."""
     return C.clean_nodes(X.extract_nodes(node))

@@ -57,6 +57,13 @@ def loadable_edges(spark: SparkSession, source_dir: str) -> DataFrame:
                             E.possible_endpoints(tables.control(spark, source_dir)))
 
 
+def loadable_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``start_id`` and ``end_id`` of the loadable edges, as often as there, without rolling up their texts."""
+    control, reference = _sources(spark, source_dir)
+    return E.loadable_edges(G.counted_links(control, reference), clean_nodes(spark, source_dir),
+                            E.possible_endpoints(control))
+
+
 def dangling_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged edges with a missing start or end node, and which side is missing."""
     return E.dangling_edges(merged_edges(spark, source_dir), clean_nodes(spark, source_dir),

@@ -21,7 +21,7 @@ from edgewright.sources import stages as S
 def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per node, the smallest id of its connected component and the component's number of nodes."""
     nodes = Q.clean_nodes(spark, source_dir).select("id").distinct()
-    reached = connected_components(Q.loadable_edges(spark, source_dir), "start_id", "end_id")
+    reached = connected_components(Q.loadable_links(spark, source_dir), "start_id", "end_id")
     placed = nodes.join(reached, F.col("id") == F.col("node"), "left").select(
         "id", F.coalesce("component", "id").alias("component_id"))
     sizes = placed.groupBy("component_id").agg(F.count("*").alias("n_nodes"))
