@@ -31,7 +31,7 @@ def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def node_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Importance of every node of the importable graph, by the edges that lead to it."""
     nodes = Q.clean_nodes(spark, source_dir).select("id").distinct()
-    return pagerank(nodes, Q.loadable_edges(spark, source_dir), "start_id", "end_id")
+    return pagerank(nodes, Q.loadable_links(spark, source_dir), "start_id", "end_id")
 
 
 def graph_communities(spark: SparkSession, source_dir: str) -> DataFrame:
