@@ -37,7 +37,7 @@ def node_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per node, the smallest id of its community of densely linked nodes and the community's size."""
     nodes = Q.clean_nodes(spark, source_dir).select("id").distinct()
-    placed = communities(nodes, Q.loadable_edges(spark, source_dir), "start_id", "end_id")
+    placed = communities(nodes, Q.loadable_links(spark, source_dir), "start_id", "end_id")
     sizes = placed.groupBy("community_id").agg(F.count("*").alias("n_nodes"))
     return placed.join(sizes, "community_id").select("id", "community_id", "n_nodes")
 
