@@ -7,6 +7,7 @@ from collections import Counter
 from graphs import control_df, reference_df
 from oracle import spark_rows
 
+from edgewright import session
 from edgewright.operators import clean as C
 from edgewright.operators import extract as X
 from edgewright.schemas import EXTRACT_LINES_SCHEMA
@@ -61,6 +62,25 @@ def test_directed_edge_stream_equals_batch(spark, tmp_path):
         Counter(spark_rows(expected))
 
 
+def _state_parts(query):
+    return {state["numShufflePartitions"] for progress in query.recentProgress for state in progress["stateOperators"]}
+
+
+def test_a_roll_up_over_more_evidence_has_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    evidence = reference_df(spark, [{"id": i % 150, "effect": f"e{i % 7}"} for i in range(300)])
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(evidence, landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = rollups.start_rollup_stream(spark, landing, out, ckpt, expected_rows=300)
+    _run(query)
+    assert _state_parts(query) == {30}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = rollups.rollup_state(spark, out)
+    assert state.rdd.getNumPartitions() == 15
+    assert Counter(spark_rows(state)) == Counter(spark_rows(X.evidence_rollup(evidence, count_rows=True)))
+
+
 def test_ingest_stream_counts_each_line_once(spark, tmp_path):
     # Made-up raw lines, including a blank line, a stray CR and a malformed line.
     lines = spark.createDataFrame([
