@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter
 
 from graphs import control_df, reference_df
@@ -81,6 +82,22 @@ def test_a_roll_up_over_more_evidence_has_more_parts(spark, tmp_path, monkeypatc
     assert Counter(spark_rows(state)) == Counter(spark_rows(X.evidence_rollup(evidence, count_rows=True)))
 
 
+def test_edges_over_more_evidence_are_joined_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    evidence = reference_df(spark, [{"id": i % 150, "effect": f"e{i % 7}"} for i in range(300)])
+    control = control_df(spark, [(i, [10], [20], None, "A", None, 9, 3) for i in range(150)])
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(evidence, landing)
+    query = rollups.start_directed_edge_stream(spark, control, landing, out, ckpt, expected_rows=300)
+    _run(query)
+    assert _state_parts(query) == {30}
+    # Each part of the join that got rows wrote a file.
+    written, = changelog.committed_batches(spark, out)
+    assert len(glob.glob(f"{written}/*.parquet")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert Counter(spark_rows(rollups.directed_edge_state(spark, out))) == \
+        Counter(spark_rows(C.directed_edges(X.extract_directed(control, evidence))))
+
+
 def test_ingest_stream_counts_each_line_once(spark, tmp_path):
     # Made-up raw lines, including a blank line, a stray CR and a malformed line.
     lines = spark.createDataFrame([
