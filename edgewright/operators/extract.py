@@ -12,12 +12,13 @@ table costs one partial set per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewright.functions import distinct_rollup, first_member
+from edgewright.functions.arrays import ROLLUP_SEPARATOR
 from edgewright.schemas import (
     CONTEXT_COLUMNS,
     EVIDENCE_COLUMNS,
@@ -64,11 +65,32 @@ def evidence_rollup(
     return reference.groupBy("id").agg(*aggs)
 
 
+def compact_evidence_rollup(reference: DataFrame, columns: Sequence[str] = EVIDENCE_COLUMNS) -> DataFrame:
+    """The rows of :func:`evidence_rollup`, with about half as much to shuffle if all columns are needed.
+
+    Most evidence fills few columns, and a set for each column is shuffled even if it is empty. Here a relation
+    has one set, in which each value starts with a letter for its column.
+    """
+    letters = {name: chr(ord("A") + place) for place, name in enumerate(columns)}
+    # NULL texts drop out; evidence without any value keeps its relation.
+    values = F.array_compact(F.array(*(F.concat(F.lit(letter), F.col(name)) for name, letter in letters.items())))
+    sets = (reference.select("id", F.explode_outer(values).alias("value"))
+            .groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("values")))
+
+    def rollup(letter: str) -> Column:
+        own = F.filter("values", lambda value: value.startswith(letter))
+        texts = F.transform(own, lambda value: F.substr(value, F.lit(2)))
+        return F.when(F.size(own) > 0, F.array_join(texts, ROLLUP_SEPARATOR))
+
+    return sets.select("id", *(rollup(letter).alias(name) for name, letter in letters.items()))
+
+
 def relations_with_evidence(
     control: DataFrame,
     reference: DataFrame,
     shapes: Sequence[str] = (DIRECTED, UNDIRECTED),
     columns: Sequence[str] = EVIDENCE_COLUMNS,
+    rollup: Callable[[DataFrame, Sequence[str]], DataFrame] = evidence_rollup,
 ) -> DataFrame:
     """Relations of the given shapes that have evidence, joined to their roll-ups.
 
@@ -80,7 +102,7 @@ def relations_with_evidence(
         .select("id", "start_id", "end_id", "inoutkey", "controltype", "relationship",
                 "num_refs", "shape")
     )
-    return relations.join(evidence_rollup(reference.select("id", *columns), columns), "id")
+    return relations.join(rollup(reference.select("id", *columns), columns), "id")
 
 
 def directed_rows(joined: DataFrame) -> DataFrame:

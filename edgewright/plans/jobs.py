@@ -263,7 +263,8 @@ def _build_stages(spark: SparkSession, source: tables.SourceTables, stage_dir: s
         return df
 
     joined = stage("relations_with_evidence",
-                   lambda: X.relations_with_evidence(control, reference), partition_by=["shape"])
+                   lambda: X.relations_with_evidence(control, reference, rollup=X.compact_evidence_rollup),
+                   partition_by=["shape"])
     directed_extract = X.directed_rows(joined)
     undirected_extract = X.undirected_rows(joined)
     attribute_extract = stage("attribute_extract", lambda: X.extract_attribute(control),

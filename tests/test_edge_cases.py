@@ -72,6 +72,17 @@ def test_rollup_of_nulls_is_null(spark):
     assert _rollup(spark, [None, None]) is None
 
 
+def test_compact_rollup_shuffles_one_set_and_gives_the_same_rows(spark):
+    evidence = reference_df(spark, [
+        {"id": 1, "effect": "b", "organ": "Ab"}, {"id": 1, "effect": "", "organ": "é, x"}, {"id": 1, "effect": "b"},
+        {"id": 1, "effect": "Ba", "phase": "nan"}, {"id": 2}, {"id": None, "tissue": "A\nline"}])
+    compact, plain = X.compact_evidence_rollup(evidence), X.evidence_rollup(evidence)
+    assert compact.schema == plain.schema
+    assert sorted(map(repr, compact.collect())) == sorted(map(repr, plain.collect()))
+    plan = compact._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_collect_set(") == 1
+
+
 def _directed(spark, num_refs=1, effect=None):
     control = control_df(spark, [(1, [10], [20], None, " Binding\t", None, 2, num_refs)])
     reference = reference_df(spark, [{"id": 1, "effect": effect}])
